@@ -1,0 +1,2 @@
+"""placeholder"""
+ORACLE_SQL: dict[str, str] = {}
