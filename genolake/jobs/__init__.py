@@ -5,6 +5,10 @@ Each job takes a SparkSession and the folder holding ``assemblies``, ``taxon_nam
 DataFrame.  Jobs that save something write into a fresh workspace folder under the
 cluster's shared folder (``spark.checkpoint.dir``) and return what they read back.
 The species list in ``species_picks`` is the selection wherever one is needed.
+
+Beside this module, ``<job>.sql`` files state in DuckDB SQL what a job returns, over
+views named after the input tables; ``reference_sql()`` reads them.  They serve as
+tests of the jobs.
 """
 
 from __future__ import annotations
@@ -43,6 +47,17 @@ from genolake.sources.taxonomy import read_saved_names, taxonomy_from_table
 from genolake.streaming.arrivals import arrivals_query
 
 
+def reference_sql() -> dict[str, str]:
+    """The DuckDB statement of each job that has one, by job name."""
+    from importlib import resources
+
+    return {
+        entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")
+        for entry in resources.files(__name__).iterdir()
+        if entry.name.endswith(".sql")
+    }
+
+
 class _Inputs:
     """The input tables of one job, with the derived tables most jobs start from."""
 
