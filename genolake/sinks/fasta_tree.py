@@ -43,7 +43,7 @@ def _writer(root: str):
         info = fs.get_file_info(path)
         if info.size != len(data):
             return False
-        with fs.open_input_stream(path) as src:
+        with fs.open_input_stream(path, compression=None) as src:
             return src.read() == data
 
     def write(batches):
@@ -63,7 +63,7 @@ def _writer(root: str):
                     status = "unchanged" if same_bytes(final, data) else "clash"
                 else:
                     temp = storage.join(folder, f".{name}.{uuid.uuid4().hex}.part")
-                    with fs.open_output_stream(temp) as dst:
+                    with fs.open_output_stream(temp, compression=None) as dst:
                         dst.write(data)
                     fs.move(temp, final)
                     status = "written"

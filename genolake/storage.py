@@ -57,7 +57,7 @@ def make_dirs(location: str) -> None:
 
 def write_text(location: str, text: str) -> None:
     fs, path = resolve(location)
-    with fs.open_output_stream(path) as out:
+    with fs.open_output_stream(path, compression=None) as out:
         out.write(text.encode("utf-8"))
 
 
