@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from genolake import schemas, storage
 
@@ -18,7 +20,30 @@ _LOSSLESS_CSV = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
-_LOSSLESS_CSV_READ = {**_LOSSLESS_CSV, "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
+# On reading, a quoted empty field is read as a NUL character and turned back into the
+# empty string afterwards; an unquoted empty field is NULL.
+_EMPTY_MARK = "\u0000"
+_LOSSLESS_CSV_READ = {**_LOSSLESS_CSV, "emptyValue": _EMPTY_MARK, "multiLine": "true", "mode": "FAILFAST"}
+
+
+def restore_empty_strings(df: DataFrame) -> DataFrame:
+    """Turn the read-side mark of a quoted empty field back into the empty string."""
+    return df.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType)
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
+def read_lossless_csv(spark: SparkSession, path: str, schema, sep: str = ",") -> DataFrame:
+    """Read CSV written with the lossless options above, with an explicit schema."""
+    reader = spark.read.schema(schema).option("sep", sep).option("header", "true")
+    for key, value in _LOSSLESS_CSV_READ.items():
+        reader = reader.option(key, value)
+    return restore_empty_strings(reader.csv(path))
 
 
 def write_snapshot(df: DataFrame, table_root: str, fmt: str = "parquet", **options) -> str:
@@ -46,10 +71,7 @@ def write_catalog_tsv(catalog: DataFrame, path: str) -> None:
 
 def read_catalog_export(spark: SparkSession, path: str) -> DataFrame:
     """Read back a catalog written by ``write_catalog_tsv`` with the explicit schema."""
-    reader = spark.read.schema(schemas.CATALOG).option("sep", "\t").option("header", "true")
-    for key, value in _LOSSLESS_CSV_READ.items():
-        reader = reader.option(key, value)
-    return reader.csv(path)
+    return read_lossless_csv(spark, path, schemas.CATALOG, sep="\t")
 
 
 def write_names_csv(names: DataFrame, table_root: str) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genolake import schemas, storage
+from genolake.sinks.tables import read_lossless_csv
 from genolake.sources.catalog import check_columns
 
 
@@ -43,12 +44,4 @@ def read_saved_names(spark: SparkSession, store_root: str) -> DataFrame:
     snapshot = storage.latest_committed(storage.join(store_root, "names"))
     if snapshot is None:
         raise FileNotFoundError(f"no saved species-name table under {store_root}")
-    return spark.read.csv(
-        snapshot,
-        schema=schemas.SPECIES_NAMES,
-        header=True,
-        escape='"',
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    return read_lossless_csv(spark, snapshot, schemas.SPECIES_NAMES)
