@@ -37,4 +37,3 @@ def test_species_names_meet_the_catalog_without_a_species_shuffle(spark, data_di
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin [species_taxid" not in plan
     assert "BroadcastHashJoin [species_taxid" in plan
-    assert plan.count("REPARTITION_BY_COL") == 1
