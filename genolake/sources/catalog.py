@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from genolake import schemas, storage
-from genolake.functions import NULL_MARKERS, markers_to_null
+from genolake.functions import NULL_MARKERS
 
 
 def check_columns(df: DataFrame, required, what: str) -> None:
@@ -17,22 +17,29 @@ def check_columns(df: DataFrame, required, what: str) -> None:
         raise ValueError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def catalog_from_table(raw: DataFrame, markers=NULL_MARKERS) -> DataFrame:
     """Typed catalog rows: the key renamed ``accession`` and missing-value markers as NULL.
 
     Every row is kept, repeats included.  Only string columns are touched, and only values
-    exactly equal to a marker; case and edge spaces are kept.
+    exactly equal to a marker; case and edge spaces are kept.  The whole projection is
+    one SQL expression list, so it is built in a single call.
     """
     check_columns(raw, schemas.REQUIRED_CATALOG_COLUMNS, "catalog")
     known = [n for n, _ in schemas.RAW_CATALOG_COLUMNS if n in raw.columns]
     extra = [c for c in raw.columns if c not in known]
-    out = []
+    in_list = ", ".join(_sql_text(m) for m in markers)
+    exprs = []
     for name in known + extra:
-        col = F.col(name)
+        out = "accession" if name == "assembly_accession" else name
         if isinstance(raw.schema[name].dataType, StringType):
-            col = markers_to_null(col, markers)
-        out.append(col.alias("accession" if name == "assembly_accession" else name))
-    return raw.select(*out)
+            exprs.append(f"CASE WHEN `{name}` IN ({in_list}) THEN NULL ELSE `{name}` END AS `{out}`")
+        else:
+            exprs.append(f"`{name}` AS `{out}`")
+    return raw.selectExpr(*exprs)
 
 
 def read_catalog_table(spark: SparkSession, path: str) -> DataFrame:

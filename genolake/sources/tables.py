@@ -6,7 +6,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from genolake import storage
+from genolake import schemas, storage
+
+# Inputs with a fixed layout are read with their schema, which spares reading file
+# footers to infer it; the catalog may carry extra upstream columns, so its schema is read.
+_FIXED = {
+    "taxon_names": "tax_id bigint, name_txt string, unique_name string, name_class string",
+    "held_files": schemas.HELD_FILES,
+    "remote_objects": schemas.REMOTE_OBJECTS,
+    "species_picks": schemas.SPECIES_LINES,
+}
 
 
 @dataclass(frozen=True)
@@ -18,7 +27,10 @@ class InputTables:
     root: str
 
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(storage.join(self.root, f"{name}.parquet"))
+        reader = self.spark.read
+        if name in _FIXED:
+            reader = reader.schema(_FIXED[name])
+        return reader.parquet(storage.join(self.root, f"{name}.parquet"))
 
     def assemblies(self) -> DataFrame:
         return self._read("assemblies")
