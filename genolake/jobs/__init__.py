@@ -36,7 +36,7 @@ from genolake.plans.sync import SyncStopped, apply_changes
 from genolake.plans.sync import sync_collection as run_sync
 from genolake.sinks.fasta_tree import export_fasta_tree as run_export
 from genolake.sinks.manifest import read_manifest, write_manifest
-from genolake.sinks.payloads import read_payloads, store_payloads
+from genolake.sinks.payloads import PAYLOAD_PARQUET, read_payloads, store_payloads
 from genolake.sinks.species_dirs import make_species_dirs
 from genolake.sinks.tables import read_catalog_export, write_catalog_tsv
 from genolake.sources.catalog import catalog_from_table, read_saved_catalog
@@ -439,7 +439,7 @@ def _fetched(spark: SparkSession, t: _Inputs, catalog: DataFrame) -> DataFrame:
     requests = new.join(ren.canonical_names(catalog), "accession", "inner")
     fetched = tr.fetch_with_fallback(requests, t.objects(), keep=("scientific_name", "name"))
     location = storage.join(_workspace(spark, "fetched"), "fetched")
-    fetched.where(F.col("status") == tr.FETCHED).write.parquet(location)
+    fetched.where(F.col("status") == tr.FETCHED).write.options(**PAYLOAD_PARQUET).parquet(location)
     return spark.read.parquet(location)
 
 

@@ -50,7 +50,7 @@ def referenced_taxa(catalog: DataFrame, taxonomy: DataFrame) -> DataFrame:
     return used_taxa(catalog).join(referenced_names(catalog, taxonomy), "species_taxid", "left")
 
 
-def _by_accession(catalog: DataFrame) -> DataFrame:
+def by_accession(catalog: DataFrame) -> DataFrame:
     """Distinct rows, hash-partitioned by accession, with the number of distinct rows of
     the accession; one exchange serves both steps."""
     distinct_rows = catalog.repartition("accession").dropDuplicates()
@@ -58,15 +58,25 @@ def _by_accession(catalog: DataFrame) -> DataFrame:
     return distinct_rows.withColumn("_n_distinct", F.count(F.lit(1)).over(per_accession))
 
 
+def consistent_from(grouped: DataFrame) -> DataFrame:
+    """The consistent rows of a ``by_accession`` result."""
+    return grouped.where(F.col("_n_distinct") == 1).drop("_n_distinct")
+
+
+def conflicting_from(grouped: DataFrame) -> DataFrame:
+    """The rows of conflicting accessions of a ``by_accession`` result."""
+    return grouped.where(F.col("_n_distinct") > 1).drop("_n_distinct")
+
+
 def consistent_rows(catalog: DataFrame) -> DataFrame:
     """One row per accession: exact repeats count once, and an accession listed with two
     or more different rows is left out entirely."""
-    return _by_accession(catalog).where(F.col("_n_distinct") == 1).drop("_n_distinct")
+    return consistent_from(by_accession(catalog))
 
 
 def conflicting_rows(catalog: DataFrame) -> DataFrame:
     """The distinct rows of accessions listed with differing rows (the quarantine)."""
-    return _by_accession(catalog).where(F.col("_n_distinct") > 1).drop("_n_distinct")
+    return conflicting_from(by_accession(catalog))
 
 
 def conflicting_accessions(catalog: DataFrame) -> DataFrame:
@@ -108,8 +118,12 @@ def enriched_catalog(catalog: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """The catalog every other job works from: one consistent row per accession, its
     sanitized species name, and sanitized organism, infraspecific name, isolate and level.
     """
-    rows = consistent_rows(catalog)
-    joined = enrich(rows, referenced_names(catalog, taxonomy))
+    return enriched_from(consistent_rows(catalog), referenced_names(catalog, taxonomy))
+
+
+def enriched_from(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """Consistent catalog rows joined with sanitized names, in the catalog's column order."""
+    joined = enrich(rows, names)
     cols = []
     for name in schemas.CATALOG_COLUMNS:
         if name in schemas.SANITIZED_COLUMNS:

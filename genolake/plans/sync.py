@@ -37,7 +37,7 @@ from genolake.operators import transfer as tr
 from genolake.operators.payloads import OK, decompress
 from genolake.operators.rename import canonical_names, rename_clashes, rename_plan
 from genolake.sinks.manifest import write_manifest
-from genolake.sinks.payloads import read_payloads, store_payloads
+from genolake.sinks.payloads import PAYLOAD_PARQUET, store_payloads
 from genolake.sinks.tables import write_snapshot
 
 STAGES = ("assessment", "manifest", "fetched", "stored", "changes", "listing")
@@ -59,10 +59,10 @@ class _Run:
     def done(self, stage: str) -> str | None:
         return storage.latest_committed(storage.join(self.root, stage))
 
-    def table(self, stage: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def table(self, stage: str, build: Callable[[], DataFrame], **options) -> DataFrame:
         snapshot = self.done(stage)
         if snapshot is None:
-            snapshot = write_snapshot(build(), storage.join(self.root, stage))
+            snapshot = write_snapshot(build(), storage.join(self.root, stage), **options)
         self.checkpoint(stage)
         return self.spark.read.parquet(snapshot)
 
@@ -264,7 +264,9 @@ def sync_collection(
 
     requests = new.join(canonical_names(catalog), "accession", "inner")
     fetched = run.table(
-        "fetched", lambda: tr.fetch_with_fallback(requests, objects, prefix, keep=("scientific_name", "name"))
+        "fetched",
+        lambda: tr.fetch_with_fallback(requests, objects, prefix, keep=("scientific_name", "name")),
+        **PAYLOAD_PARQUET,
     )
 
     unpacked = decompress(fetched.where(F.col("status") == tr.FETCHED), keep=("scientific_name", "name"))

@@ -13,6 +13,15 @@ from pyspark.sql import functions as F
 
 from genolake import storage
 
+# Parquet options for tables holding whole genomes: row groups of about 64 MiB, with the
+# size checked every few records rather than after the first hundred, so that a reader's
+# column batch never holds thousands of multi-megabyte genomes at once.
+PAYLOAD_PARQUET = {
+    "parquet.block.size": str(64 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "8",
+}
+
 PAYLOAD_COLUMNS = ("scientific_name", "accession", "file_name", "fasta_bytes", "fasta")
 # Partition values are read as text: a species folder name is never a number.
 _STORED = (
@@ -65,6 +74,7 @@ def store_payloads(spark: SparkSession, rows: DataFrame, store_root: str, batch:
         (
             fresh.sortWithinPartitions("scientific_name")
             .write.mode("errorifexists")
+            .options(**PAYLOAD_PARQUET)
             .partitionBy("scientific_name")
             .parquet(location)
         )
