@@ -36,7 +36,7 @@ from genolake.plans.sync import SyncStopped, apply_changes
 from genolake.plans.sync import sync_collection as run_sync
 from genolake.sinks.fasta_tree import export_fasta_tree as run_export
 from genolake.sinks.manifest import read_manifest, write_manifest
-from genolake.sinks.payloads import PAYLOAD_PARQUET, read_payloads, store_payloads
+from genolake.sinks.payloads import PAYLOAD_PARQUET, read_payloads, spread_for_store, store_payloads
 from genolake.sinks.species_dirs import make_species_dirs
 from genolake.sinks.tables import read_catalog_export, write_catalog_tsv
 from genolake.sources.catalog import catalog_from_table, read_saved_catalog
@@ -453,7 +453,7 @@ def decompress_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def _stored(spark: SparkSession, t: _Inputs) -> tuple[DataFrame, str]:
     catalog = t.catalog()
-    unpacked = decompress(_fetched(spark, t, catalog), keep=("scientific_name", "name"))
+    unpacked = decompress(spread_for_store(_fetched(spark, t, catalog)), keep=("scientific_name", "name"))
     rows = unpacked.where((F.col("status") == OK) & F.col("scientific_name").isNotNull()).select(
         "scientific_name", "accession", F.col("name").alias("file_name"), "fasta_bytes", "fasta"
     )

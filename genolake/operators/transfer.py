@@ -1,11 +1,15 @@
 """Remote locations, the transfer manifest, fetching and routing of arrived files.
 
-Genome bytes are never shuffled.  Every join that decides *which* objects to take runs on
-keys and metadata (``rel_path``, sizes); the content column is only read by the one join
-that takes the chosen objects, where the request list is the build side (broadcast
-when the planner measures it as small) and the object table is streamed past it.  When
-the remote source is a folder rather than a table, ``sources.fetch_from_directory`` reads
-exactly the requested files on executors instead.
+Every join that decides *which* objects to take runs on keys and metadata (``rel_path``,
+sizes); the content column is only read by the one join that takes the chosen objects.
+There the request list, keys only, is measured first: up to ``REQUEST_BROADCAST_BYTES``
+it is broadcast and the object table streams past it, so genome bytes never move.  A
+larger list is left to the planner's sort-merge join, where the runtime Bloom filter
+built from the request keys drops unrequested objects before the exchange, so only the
+requested bytes are shuffled.  For request lists that large, a remote source laid out
+as a folder is better read with ``sources.fetch_from_directory``, which opens exactly
+the requested files on executors.  The gzip audit checks objects where they are read
+and joins only the verdicts.
 """
 
 from __future__ import annotations
@@ -103,14 +107,52 @@ def candidates(new: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     )
 
 
-def _take_content(requests: DataFrame, objects: DataFrame) -> DataFrame:
-    """Object rows for the requested paths; the requests are the build side."""
-    return objects.select("rel_path", "size_bytes", "content").join(requests, "rel_path", "inner")
+# Request lists measured at or below this many bytes are broadcast to the object scan.
+REQUEST_BROADCAST_BYTES = 256 << 20
+# Per-row cost of a broadcast hash relation beyond the key and value bytes themselves.
+_ROW_OVERHEAD = 48
 
 
-def fetch_manifest(manifest: DataFrame, objects: DataFrame) -> DataFrame:
+def measured_bytes(keys: DataFrame) -> int:
+    """An upper estimate of the bytes a key-only DataFrame takes once broadcast.
+
+    Text columns count their UTF-8 length, other columns eight bytes, and every row a
+    fixed overhead; one aggregate over the rows computes it.
+    """
+    widths = [
+        F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
+        if f.dataType.typeName() in ("string", "binary")
+        else F.lit(8)
+        for f in keys.schema.fields
+    ]
+    per_row = F.lit(_ROW_OVERHEAD)
+    for w in widths:
+        per_row = per_row + w
+    total = keys.agg(F.sum(per_row.cast("bigint")).alias("b")).first().b
+    return int(total or 0)
+
+
+def _take_content(
+    requests: DataFrame, objects: DataFrame, broadcast_bytes: int | None = REQUEST_BROADCAST_BYTES
+) -> DataFrame:
+    """Object rows for the requested paths.
+
+    The request list is broadcast when it measures at most ``broadcast_bytes``; the object
+    table is then scanned once and its content never shuffled.  Otherwise the planner
+    chooses the join.
+    """
+    side = requests
+    if broadcast_bytes and measured_bytes(requests) <= broadcast_bytes:
+        side = F.broadcast(requests)
+    return objects.select("rel_path", "size_bytes", "content").join(side, "rel_path", "inner")
+
+
+def fetch_manifest(
+    manifest: DataFrame, objects: DataFrame, broadcast_bytes: int | None = REQUEST_BROADCAST_BYTES
+) -> DataFrame:
     """Exactly the objects named in the manifest, one status row per manifest row."""
-    found = _take_content(manifest.select("accession", "rel_path"), objects).select(
+    requests = manifest.select("accession", "rel_path")
+    found = _take_content(requests, objects, broadcast_bytes).select(
         "accession", "rel_path", F.lit(FETCHED).alias("status"), "size_bytes", "content"
     )
     missing = manifest.join(objects.select("rel_path"), "rel_path", "left_anti").select(
@@ -144,7 +186,11 @@ def choose_candidates(cands: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def fetch_with_fallback(
-    new: DataFrame, objects: DataFrame, prefix: str = DEFAULT_PREFIX, keep=()
+    new: DataFrame,
+    objects: DataFrame,
+    prefix: str = DEFAULT_PREFIX,
+    keep=(),
+    broadcast_bytes: int | None = REQUEST_BROADCAST_BYTES,
 ) -> DataFrame:
     """Fetch each new genome, trying ``.fna.gz`` first and ``.fasta.gz`` if it does not
     exist: ``(accession, ext_used, attempts, rel_path, content, status)``.
@@ -157,7 +203,7 @@ def fetch_with_fallback(
     if keep:
         chosen = chosen.join(new.select("accession", *keep), "accession", "inner")
     picked = chosen.where(F.col("rel_path").isNotNull())
-    found = _take_content(picked, objects).select(
+    found = _take_content(picked, objects, broadcast_bytes).select(
         *keep,
         "accession",
         "ext_used",
@@ -204,6 +250,19 @@ def route_incoming(objects: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def genome_object_verdicts(objects: DataFrame) -> DataFrame:
+    """``(rel_path, gzip_ok)`` for every object named like a genome file candidate.
+
+    The check runs where the objects are read, so only a path and a flag per object
+    leave the scan; the content is never shuffled.
+    """
+    candidate_name = None
+    for ext in GENOME_EXTS:
+        ends = F.col("rel_path").endswith("_genomic" + ext)
+        candidate_name = ends if candidate_name is None else candidate_name | ends
+    return objects.where(candidate_name).select("rel_path", gzip_ok("content").alias("gzip_ok"))
+
+
 def remote_problems(catalog: DataFrame, objects: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Catalog assemblies whose genome cannot be obtained, first problem found:
     ``bad_location``, ``no_object`` or ``corrupt`` (first existing candidate is not
@@ -215,8 +274,10 @@ def remote_problems(catalog: DataFrame, objects: DataFrame, prefix: str = DEFAUL
     chosen = choose_candidates(candidates(genomes, prefix), objects)
     absent = chosen.where(F.col("rel_path").isNull()).select("accession")
     checked = (
-        _take_content(chosen.where(F.col("rel_path").isNotNull()).select("accession", "rel_path"), objects)
-        .where(~gzip_ok("content"))
+        chosen.where(F.col("rel_path").isNotNull())
+        .select("accession", "rel_path")
+        .join(genome_object_verdicts(objects), "rel_path", "inner")
+        .where(~F.col("gzip_ok"))
         .select("accession")
     )
     names = genomes.select("accession", "scientific_name")

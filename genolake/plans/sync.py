@@ -11,8 +11,10 @@ Stages, in order:
 
 1. ``assessment``  catalog against held genomes (current, new, old)
 2. ``manifest``    text shards of the relative source paths of new genomes
-3. ``fetched``     payloads of new genomes, with the ``.fasta.gz`` fallback
-4. payload store   unpacked genomes appended to the species-partitioned store
+3. ``fetched``     payloads of new genomes not yet stored, with the ``.fasta.gz``
+                   fallback
+4. payload store   payloads clustered by species, unpacked and appended to the
+                   species-partitioned store
 5. ``changes``     added, failed, removed, renamed and rename_skipped rows; pruning is
                    decided only after the new payloads are stored
 6. ``listing``     the new listing of held files, published last as a new snapshot
@@ -37,7 +39,12 @@ from genolake.operators import transfer as tr
 from genolake.operators.payloads import OK, decompress
 from genolake.operators.rename import canonical_names, rename_clashes, rename_plan
 from genolake.sinks.manifest import write_manifest
-from genolake.sinks.payloads import PAYLOAD_PARQUET, store_payloads
+from genolake.sinks.payloads import (
+    PAYLOAD_PARQUET,
+    spread_for_store,
+    store_payloads,
+    stored_accessions,
+)
 from genolake.sinks.tables import write_snapshot
 
 STAGES = ("assessment", "manifest", "fetched", "stored", "changes", "listing")
@@ -262,18 +269,23 @@ def sync_collection(
         )
     run.checkpoint("manifest")
 
-    requests = new.join(canonical_names(catalog), "accession", "inner")
-    fetched = run.table(
-        "fetched",
-        lambda: tr.fetch_with_fallback(requests, objects, prefix, keep=("scientific_name", "name")),
-        **PAYLOAD_PARQUET,
-    )
+    def fetch() -> DataFrame:
+        # Genomes an earlier run already stored are dropped from the request keys, so
+        # they are neither fetched again nor joined against the store by their bytes.
+        requests = new.join(canonical_names(catalog), "accession", "inner")
+        already = stored_accessions(spark, store_root)
+        if already is not None:
+            requests = requests.join(already, "accession", "left_anti")
+        return tr.fetch_with_fallback(requests, objects, prefix, keep=("scientific_name", "name"))
+
+    fetched = run.table("fetched", fetch, **PAYLOAD_PARQUET)
 
-    unpacked = decompress(fetched.where(F.col("status") == tr.FETCHED), keep=("scientific_name", "name"))
+    arrived = spread_for_store(fetched.where(F.col("status") == tr.FETCHED))
+    unpacked = decompress(arrived, keep=("scientific_name", "name"))
     rows = unpacked.where(F.col("status") == OK).select(
         "scientific_name", "accession", F.col("name").alias("file_name"), "fasta_bytes", "fasta"
     )
-    stored = store_payloads(spark, rows, store_root, run_id)
+    stored = store_payloads(spark, rows, store_root, run_id, skip_stored=False)
     run.checkpoint("stored")
 
     changes = run.table(

@@ -4,7 +4,8 @@ Files are written by executor tasks.  Each file is written under a hidden tempor
 name in its species folder and takes its final name only when complete.  An existing
 file with the same bytes is left as it is (so a retried task or a second export is
 harmless); an existing file with different bytes is never overwritten and is reported
-as a clash.
+as a clash.  Tasks follow the splits of the payload store as it is read; the genome
+bytes are not shuffled.
 """
 
 from __future__ import annotations
@@ -83,7 +84,5 @@ def export_fasta_tree(payloads: DataFrame, root: str) -> DataFrame:
     ``unchanged`` or ``clash``.  The returned DataFrame runs the export when evaluated;
     write it out or cache it before using it twice.
     """
-    rows = payloads.select("scientific_name", "accession", "file_name", "fasta").repartition(
-        "accession"
-    )
+    rows = payloads.select("scientific_name", "accession", "file_name", "fasta")
     return rows.mapInArrow(_writer(root), EXPORTED)

@@ -2,8 +2,14 @@
 
 Each store call appends one batch folder; readers take only committed batches, so a
 stopped write is never half visible.  Accessions already stored are skipped, which
-makes a repeated or resumed store a no-op for them.  Work is spread by accession, not
-by species, so a species holding a large share of genomes does not make one task hot.
+makes a repeated or resumed store a no-op for them.
+
+File layout.  A species-partitioned write makes one file per species and task, so rows
+are clustered by species before they are unpacked (``spread_for_store``): a rebalance
+exchange on the species name, which adaptive execution splits by size for a species
+holding a large share of the genomes and merges for small species.  The exchange moves
+the compressed payloads; unpacking and writing then run in the same tasks, so the
+store's file count follows its bytes, not tasks times species.
 """
 
 from __future__ import annotations
@@ -52,12 +58,28 @@ def read_payloads(spark: SparkSession, store_root: str) -> DataFrame | None:
     )
 
 
-def store_payloads(spark: SparkSession, rows: DataFrame, store_root: str, batch: str) -> DataFrame | None:
+def spread_for_store(payloads: DataFrame) -> DataFrame:
+    """Rows clustered by ``scientific_name`` in size-balanced tasks, ready for a
+    species-partitioned write; apply it to compressed payloads, before unpacking."""
+    return payloads.hint("rebalance", "scientific_name")
+
+
+def stored_accessions(spark: SparkSession, store_root: str) -> DataFrame | None:
+    """Accessions already in the store (only that column is read), or None."""
+    stored = read_payloads(spark, store_root)
+    return None if stored is None else stored.select("accession")
+
+
+def store_payloads(
+    spark: SparkSession, rows: DataFrame, store_root: str, batch: str, skip_stored: bool = True
+) -> DataFrame | None:
     """Append genomes not yet stored as batch ``batch``; returns all stored rows.
 
     ``rows`` has ``scientific_name`` (the partition), ``accession``, ``file_name``,
     ``fasta_bytes`` and ``fasta``.  Each attempt writes a fresh folder; once one attempt
-    of the batch has committed, the batch is not written again.
+    of the batch has committed, the batch is not written again.  ``skip_stored`` drops
+    rows whose accession is stored already; a caller that removed those from its request
+    keys before fetching passes False, so no genome bytes meet the stored keys in a join.
     """
     root = storage.join(store_root, "payloads")
     done = [
@@ -66,10 +88,10 @@ def store_payloads(spark: SparkSession, rows: DataFrame, store_root: str, batch:
         if name.startswith(f"batch={batch}-") and storage.is_committed(storage.join(root, name))
     ]
     if not done:
-        stored = read_payloads(spark, store_root)
+        stored = stored_accessions(spark, store_root) if skip_stored else None
         fresh = rows.select(*PAYLOAD_COLUMNS)
         if stored is not None:
-            fresh = fresh.join(stored.select("accession"), "accession", "left_anti")
+            fresh = fresh.join(stored, "accession", "left_anti")
         location = storage.join(root, f"batch={batch}-{storage.new_version()}")
         (
             fresh.sortWithinPartitions("scientific_name")

@@ -37,3 +37,64 @@ def test_species_names_meet_the_catalog_without_a_species_shuffle(spark, data_di
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin [species_taxid" not in plan
     assert "BroadcastHashJoin [species_taxid" in plan
+
+
+def test_small_request_lists_are_broadcast_to_the_object_scan(spark, data_dir):
+    """A request list measured under the limit is broadcast, so the object table is
+    scanned in place; without the broadcast the fetched rows are the same."""
+    from genolake.operators import transfer as tr
+
+    folder = os.path.join(data_dir, "sf0.001")
+    new = jobs.new_genomes(spark, folder)
+    objects = spark.read.parquet(os.path.join(folder, "remote_objects.parquet"))
+
+    def fetched(df):
+        return sorted(
+            (r.accession, r.status, r.rel_path, None if r.content is None else bytes(r.content))
+            for r in df.collect()
+        )
+
+    broadcast = tr.fetch_with_fallback(new, objects)
+    planned = tr.fetch_with_fallback(new, objects, broadcast_bytes=None)
+    assert fetched(broadcast) == fetched(planned)
+    plan = plan_of(broadcast)
+    assert "BroadcastHashJoin [rel_path" in plan
+    assert "Exchange hashpartitioning(rel_path" not in plan.split("BroadcastHashJoin [rel_path")[1].split("BroadcastExchange")[0]
+
+
+def test_measured_bytes_counts_text_and_fixed_columns(spark):
+    from genolake.operators.transfer import measured_bytes
+
+    df = spark.createDataFrame([("ab", 1), ("", 2), (None, None)], "k string, n bigint")
+    assert measured_bytes(df) == 3 * 48 + 2 + 3 * 8
+    assert measured_bytes(df.where("n > 5")) == 0
+
+
+def test_store_files_follow_species_not_tasks(spark, scratch):
+    """A species-partitioned store written from rows spread over many tasks holds one
+    file per species at this size, not one per species and task; a species with a
+    third of the rows is still stored whole."""
+    import glob
+
+    from pyspark.sql import functions as F
+
+    from genolake.sinks.payloads import read_payloads, spread_for_store, store_payloads
+
+    species = (
+        F.when(F.col("id") % 3 == 0, F.lit("Hot_species"))
+        .otherwise(F.concat(F.lit("Species_"), (F.col("id") % 40).cast("string")))
+    )
+    rows = spark.range(3000).repartition(8).select(
+        species.alias("scientific_name"),
+        F.format_string("GCA_%09d.1", "id").alias("accession"),
+        F.format_string("GCA_%09d.1.fasta", "id").alias("file_name"),
+        F.lit(4).cast("bigint").alias("fasta_bytes"),
+        F.lit(b">a\n").alias("fasta"),
+    )
+    plan = plan_of(spread_for_store(rows))
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan
+    stored = store_payloads(spark, spread_for_store(rows), scratch, "b1")
+    files = glob.glob(os.path.join(scratch, "payloads", "batch=*", "scientific_name=*", "*.parquet"))
+    assert len(files) <= 41 + 8
+    assert stored.count() == 3000
+    assert read_payloads(spark, scratch).where("scientific_name = 'Hot_species'").count() == 1000
