@@ -2,14 +2,15 @@
 
 The assessment is one full outer join of the catalog (flagged wanted or not) with the
 held inventory on ``accession``; both sides are already partitioned by ``accession``, so
-the join adds no exchange of its own.  Only old accessions that the catalog does not list
-need the version-less ``base`` of their accession, so only that small branch is joined
-with the catalog's bases.
+the join adds no exchange of its own.  Whether another version of an accession is listed
+or held is a window over the version-less ``base`` of the accession, computed once over
+the joined keys: a base holds at most a handful of versions, so the window's exchange
+carries no hot key, and the join is never computed twice for separate branches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genolake.functions import accession_base, accession_version
@@ -51,28 +52,25 @@ def assess(catalog: DataFrame, inventory: DataFrame, selection: DataFrame | None
         .when(F.col("wanted"), NEW)
         .when(F.col("held"), OLD)
     )
-    rows = both.withColumn("state", state).where(F.col("state").isNotNull())
-
-    unlisted = rows.where((F.col("state") == OLD) & ~F.col("in_catalog"))
-    listed_rows = rows.where(~((F.col("state") == OLD) & ~F.col("in_catalog")))
-
-    bases = (
-        both.where(F.col("in_catalog"))
-        .groupBy(accession_base("accession").alias("_base"))
-        .agg(F.max("held").alias("replacement_held"))
+    # An accession without a version has no base: it forms a group of its own, so such
+    # rows neither gather into one hot group nor match a versioned accession.
+    base = accession_base("accession")
+    same_base = Window.partitionBy(base, F.when(base.isNull(), F.col("accession")))
+    base_listed = F.max("in_catalog").over(same_base)
+    base_held = F.max(F.col("in_catalog") & F.col("held")).over(same_base)
+    rows = (
+        both.withColumn("state", state)
+        .withColumn("_base_listed", base_listed)
+        .withColumn("_base_held", base_held)
+        .where(F.col("state").isNotNull())
     )
-    unlisted = (
-        unlisted.withColumn("_base", accession_base("accession"))
-        .join(bases, "_base", "left")
-        .withColumn(
-            "reason", F.when(F.col("replacement_held").isNotNull(), SUPERSEDED).otherwise(WITHDRAWN)
-        )
-        .drop("_base")
+    reason = (
+        F.when(F.col("state") != OLD, F.lit(None))
+        .when(F.col("in_catalog"), OUT_OF_SCOPE)
+        .when(F.col("_base_listed"), SUPERSEDED)
+        .otherwise(WITHDRAWN)
     )
-    listed_rows = listed_rows.withColumn(
-        "reason", F.when(F.col("state") == OLD, F.lit(OUT_OF_SCOPE))
-    ).withColumn("replacement_held", F.lit(None).cast("boolean"))
-    cols = [
+    return rows.withColumn("reason", reason).select(
         "accession",
         "state",
         "reason",
@@ -81,10 +79,9 @@ def assess(catalog: DataFrame, inventory: DataFrame, selection: DataFrame | None
         "ftp_path",
         "n_files",
         "total_bytes",
-        "replacement_held",
+        F.when(F.col("reason") == SUPERSEDED, F.col("_base_held")).alias("replacement_held"),
         "in_catalog",
-    ]
-    return listed_rows.select(*cols).unionByName(unlisted.select(*cols))
+    )
 
 
 def reconcile(assessment: DataFrame) -> DataFrame:

@@ -98,3 +98,13 @@ def test_store_files_follow_species_not_tasks(spark, scratch):
     assert len(files) <= 41 + 8
     assert stored.count() == 3000
     assert read_payloads(spark, scratch).where("scientific_name = 'Hot_species'").count() == 1000
+
+
+@pytest.mark.parametrize("name", ["reconcile", "collection_status", "old_genomes"])
+def test_assessment_joins_catalog_and_holdings_once(spark, data_dir, name):
+    """Old reasons come from a window over accession bases, so the catalog and the held
+    inventory meet in a single full outer join, not once per branch of a union."""
+    df = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))
+    plan = plan_of(df)
+    assert "isFinalPlan=false" in plan
+    assert plan.count("FullOuter") == 1

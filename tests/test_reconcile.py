@@ -87,3 +87,45 @@ def test_selection_only_grows_the_wanted_set(spark, data_dir):
     small = {r.accession for r in select_wanted(catalog, selection_from_names(spark, ["Marveella_hadrei"])).collect()}
     large = {r.accession for r in select_wanted(catalog, selection_from_names(spark, ["Marveella_hadrei", "x", "Cormonas_lyata"])).collect()}
     assert small and small <= large
+
+
+def test_reasons_follow_the_listed_versions(spark):
+    """Old reasons on a made-up catalog: another listed version makes a held accession
+    superseded (replacement held or not), none makes it withdrawn, and an accession
+    without a version never counts as another version of anything."""
+    from genolake.operators.reconcile import assess
+
+    catalog = spark.createDataFrame(
+        [
+            ("GCA_000000001.2", "Sp_a", "p1"),
+            ("GCA_000000002.3", "Sp_a", "p2"),
+            ("GCA_000000003", "Sp_a", "p3"),
+            ("GCA_000000004.1", None, "p4"),
+        ],
+        "accession string, scientific_name string, ftp_path string",
+    )
+    inventory = spark.createDataFrame(
+        [
+            ("GCA_000000001.1", "/c/a1", 1, 10),
+            ("GCA_000000001.2", "/c/a2", 1, 10),
+            ("GCA_000000002.1", "/c/b1", 1, 10),
+            ("GCA_000000003.1", "/c/c1", 1, 10),
+            ("GCA_000000004.1", "/c/d1", 1, 10),
+            ("GCA_000000009.1", "/c/z1", 1, 10),
+        ],
+        "accession string, path string, n_files int, total_bytes bigint",
+    )
+    got = {
+        r.accession: (r.state, r.reason, r.replacement_held)
+        for r in assess(catalog, inventory, None).collect()
+    }
+    assert got == {
+        "GCA_000000001.1": ("old", "superseded", True),
+        "GCA_000000001.2": ("current", None, None),
+        "GCA_000000002.1": ("old", "superseded", False),
+        "GCA_000000002.3": ("new", None, None),
+        "GCA_000000003": ("new", None, None),
+        "GCA_000000003.1": ("old", "withdrawn", None),
+        "GCA_000000004.1": ("old", "out_of_scope", None),
+        "GCA_000000009.1": ("old", "withdrawn", None),
+    }
