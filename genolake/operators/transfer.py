@@ -139,7 +139,8 @@ def _take_content(
 
     The request list is broadcast when it measures at most ``broadcast_bytes``; the object
     table is then scanned once and its content never shuffled.  Otherwise the planner
-    chooses the join.
+    chooses the join.  Callers pass a checkpointed list, so that measuring it does not run
+    its plan again.
     """
     side = requests
     if broadcast_bytes and measured_bytes(requests) <= broadcast_bytes:
@@ -151,8 +152,8 @@ def fetch_manifest(
     manifest: DataFrame, objects: DataFrame, broadcast_bytes: int | None = REQUEST_BROADCAST_BYTES
 ) -> DataFrame:
     """Exactly the objects named in the manifest, one status row per manifest row."""
-    requests = manifest.select("accession", "rel_path")
-    found = _take_content(requests, objects, broadcast_bytes).select(
+    manifest = manifest.select("accession", "rel_path").checkpoint(eager=True)
+    found = _take_content(manifest, objects, broadcast_bytes).select(
         "accession", "rel_path", F.lit(FETCHED).alias("status"), "size_bytes", "content"
     )
     missing = manifest.join(objects.select("rel_path"), "rel_path", "left_anti").select(
@@ -202,6 +203,9 @@ def fetch_with_fallback(
     chosen = choose_candidates(candidates(new, prefix), objects)
     if keep:
         chosen = chosen.join(new.select("accession", *keep), "accession", "inner")
+    # Computed once into the shared checkpoint folder: the measurement, the fetched rows
+    # and the missing rows all read it.
+    chosen = chosen.checkpoint(eager=True)
     picked = chosen.where(F.col("rel_path").isNotNull())
     found = _take_content(picked, objects, broadcast_bytes).select(
         *keep,
