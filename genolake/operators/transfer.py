@@ -8,8 +8,9 @@ larger list is left to the planner's sort-merge join, where the runtime Bloom fi
 built from the request keys drops unrequested objects before the exchange, so only the
 requested bytes are shuffled.  For request lists that large, a remote source laid out
 as a folder is better read with ``sources.fetch_from_directory``, which opens exactly
-the requested files on executors.  The gzip audit checks objects where they are read
-and joins only the verdicts.
+the requested files on executors.  The gzip audit never moves content: it checks the
+objects in the scan, either behind the same broadcast or for every genome-named object
+with only a flag per path joined afterwards.
 """
 
 from __future__ import annotations
@@ -267,23 +268,36 @@ def genome_object_verdicts(objects: DataFrame) -> DataFrame:
     return objects.where(candidate_name).select("rel_path", gzip_ok("content").alias("gzip_ok"))
 
 
-def remote_problems(catalog: DataFrame, objects: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def remote_problems(
+    catalog: DataFrame,
+    objects: DataFrame,
+    prefix: str = DEFAULT_PREFIX,
+    broadcast_bytes: int | None = REQUEST_BROADCAST_BYTES,
+) -> DataFrame:
     """Catalog assemblies whose genome cannot be obtained, first problem found:
     ``bad_location``, ``no_object`` or ``corrupt`` (first existing candidate is not
-    complete gzip data)."""
+    complete gzip data).
+
+    The chosen objects are checked in the object scan either way: when their keys
+    measure at most ``broadcast_bytes`` they are broadcast and only matching objects are
+    checked; otherwise every genome-named object is checked and the verdicts are joined.
+    """
     genomes = catalog.select("accession", "scientific_name", "ftp_path")
     bad = with_location(genomes, prefix).where(~F.col("valid")).select(
         "accession", "scientific_name", F.lit("bad_location").alias("problem")
     )
-    chosen = choose_candidates(candidates(genomes, prefix), objects)
+    chosen = choose_candidates(candidates(genomes, prefix), objects).checkpoint(eager=True)
     absent = chosen.where(F.col("rel_path").isNull()).select("accession")
-    checked = (
-        chosen.where(F.col("rel_path").isNotNull())
-        .select("accession", "rel_path")
-        .join(genome_object_verdicts(objects), "rel_path", "inner")
-        .where(~F.col("gzip_ok"))
-        .select("accession")
-    )
+    picked = chosen.where(F.col("rel_path").isNotNull()).select("accession", "rel_path")
+    if broadcast_bytes and measured_bytes(picked) <= broadcast_bytes:
+        verdicts = (
+            objects.select("rel_path", "content")
+            .join(F.broadcast(picked), "rel_path", "inner")
+            .select("accession", gzip_ok("content").alias("gzip_ok"))
+        )
+    else:
+        verdicts = picked.join(genome_object_verdicts(objects), "rel_path", "inner")
+    checked = verdicts.where(~F.col("gzip_ok")).select("accession")
     names = genomes.select("accession", "scientific_name")
     return bad.unionByName(
         absent.withColumn("problem", F.lit("no_object"))
