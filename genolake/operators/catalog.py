@@ -1,8 +1,10 @@
 """The enriched catalog: one consistent row per accession with its species name.
 
-Plan shape.  The catalog is hash-partitioned once by ``accession`` and every per-accession
-step (dropping exact repeats, finding accessions with differing rows) runs inside that
-partitioning.  Species names are cut down to the taxa the catalog uses before they meet
+Plan shape.  Exact repeated rows are collapsed by a map-side partial aggregate before any
+exchange, so a row copied many times never gathers in one task.  The number of distinct
+rows of an accession is a small aggregate joined back on ``accession``; the catalog leaves
+that join hash-partitioned by ``accession``, which the status join reuses, and adaptive
+skew splitting covers an accession listed with very many differing rows.  Species names are cut down to the taxa the catalog uses before they meet
 the catalog, so the name table stays one row per used taxon; the planner broadcasts it
 when its estimated or measured size is under the broadcast threshold and falls back to
 a sort-merge join (with adaptive skew splitting for a species that holds a large share
@@ -12,7 +14,7 @@ so names are attached to one row per taxon rather than to every assembly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genolake import schemas
@@ -51,11 +53,15 @@ def referenced_taxa(catalog: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 
 def by_accession(catalog: DataFrame) -> DataFrame:
-    """Distinct rows, hash-partitioned by accession, with the number of distinct rows of
-    the accession; one exchange serves both steps."""
-    distinct_rows = catalog.repartition("accession").dropDuplicates()
-    per_accession = Window.partitionBy("accession")
-    return distinct_rows.withColumn("_n_distinct", F.count(F.lit(1)).over(per_accession))
+    """Distinct rows with the number of distinct rows of their accession (``_n_distinct``).
+
+    Repeats collapse before the exchange; the per-accession count is aggregated
+    partially on each side of its exchange and joined back, so neither many copies of a
+    row nor many differing rows of one accession make a single task hot.
+    """
+    distinct_rows = catalog.dropDuplicates()
+    counts = distinct_rows.groupBy("accession").agg(F.count(F.lit(1)).alias("_n_distinct"))
+    return distinct_rows.join(counts, "accession", "inner").select(*catalog.columns, "_n_distinct")
 
 
 def consistent_from(grouped: DataFrame) -> DataFrame:
@@ -84,9 +90,7 @@ def conflicting_accessions(catalog: DataFrame) -> DataFrame:
 
     Rows are compared over all columns with NULL equal to NULL.
     """
-    per_row = catalog.repartition("accession").groupBy(*catalog.columns).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    per_row = catalog.groupBy(*catalog.columns).agg(F.count(F.lit(1)).alias("n"))
     return (
         per_row.groupBy("accession")
         .agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))

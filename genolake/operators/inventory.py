@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genolake.functions import directory_of, is_genome_file, parse_accession
@@ -54,23 +54,30 @@ def inventory_by_accession(held: DataFrame) -> DataFrame:
 
 
 def duplicate_copies(held: DataFrame) -> DataFrame:
-    """Files of accessions held more than once, marking the copy the inventory keeps."""
-    per_accession = Window.partitionBy("accession")
+    """Files of accessions held more than once, marking the copy the inventory keeps.
+
+    The copies of an accession are counted by a partial aggregate and joined back, so an
+    accession held as very many copies is split over tasks, not gathered in one.
+    """
     files = accession_files(held)
-    return (
-        files.withColumn("_n", F.count(F.lit(1)).over(per_accession))
-        .withColumn("_keep", F.max("path").over(per_accession))
+    copies = (
+        files.groupBy("accession")
+        .agg(F.count(F.lit(1)).alias("_n"), F.max("path").alias("_keep"))
         .where(F.col("_n") >= 2)
-        .select("accession", "path", "directory", (F.col("path") == F.col("_keep")).alias("kept"))
+    )
+    return files.join(copies, "accession", "inner").select(
+        "accession", "path", "directory", (F.col("path") == F.col("_keep")).alias("kept")
     )
 
 
 def empty_genomes(held: DataFrame, wanted: DataFrame) -> DataFrame:
     """Empty genome files of wanted accessions, and whether a non-empty copy exists."""
-    per_accession = Window.partitionBy("accession")
     files = accession_files(held).join(wanted.select("accession"), "accession", "left_semi")
+    filled = files.groupBy("accession").agg(
+        F.max((F.col("size_bytes") > 0).cast("int")).alias("_filled")
+    )
     return (
-        files.withColumn("_filled", F.max((F.col("size_bytes") > 0).cast("int")).over(per_accession))
-        .where(F.col("size_bytes") == 0)
+        files.where(F.col("size_bytes") == 0)
+        .join(filled, "accession", "inner")
         .select("path", "accession", (F.col("_filled") == 1).alias("other_copy"))
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genolake.functions import canonical_name
@@ -46,9 +46,12 @@ def rename_plan(files: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def rename_clashes(plan: DataFrame, held: DataFrame) -> DataFrame:
     """Changed renames that would overwrite a file: ``shared_target`` when another plan
-    row has the same target, else ``existing_file`` when another held file lies there."""
-    per_target = Window.partitionBy("new_path")
-    targets = plan.withColumn("_sharing", F.count(F.lit(1)).over(per_target))
+    row has the same target, else ``existing_file`` when another held file lies there.
+
+    Plan rows per target are counted by a partial aggregate and joined back, so many
+    copies renamed to one target do not gather in one task."""
+    sharing = plan.groupBy("new_path").agg(F.count(F.lit(1)).alias("_sharing"))
+    targets = plan.join(sharing, "new_path", "inner")
     occupied = held.select(F.col("path").alias("new_path"), F.lit(True).alias("_occupied")).distinct()
     kind = F.when(F.col("_sharing") >= 2, "shared_target").when(
         F.col("_occupied") & (F.col("new_path") != F.col("path")), "existing_file"

@@ -108,3 +108,47 @@ def test_assessment_joins_catalog_and_holdings_once(spark, data_dir, name):
     plan = plan_of(df)
     assert "isFinalPlan=false" in plan
     assert plan.count("FullOuter") == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["catalog_conflicting_accessions", "duplicate_held_copies", "empty_held_genomes", "rename_clashes", "select_wanted"],
+)
+def test_copies_collapse_before_they_are_shuffled(spark, data_dir, name):
+    """Groups of copies are counted by partial aggregates and joined back: no window
+    gathers a group in one task, and no exchange by accession runs before repeats
+    have collapsed."""
+    plan = plan_of(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
+    assert "Window" not in plan
+    assert "REPARTITION_BY_COL" not in plan
+
+
+def test_hot_groups_of_copies(spark):
+    """Made-up rows: one catalog row repeated many times, one accession with many
+    differing rows, and one accession held as many copies."""
+    from pyspark.sql import functions as F
+
+    from genolake.operators.catalog import by_accession, conflicting_accessions
+    from genolake.operators.inventory import duplicate_copies
+
+    repeated = spark.range(3000).select(F.lit("GCA_000000001.1").alias("accession"), F.lit("x").alias("v"))
+    differing = spark.range(500).select(
+        F.lit("GCA_000000002.1").alias("accession"), F.col("id").cast("string").alias("v")
+    )
+    single = spark.createDataFrame([("GCA_000000003.1", "y")], "accession string, v string")
+    catalog = repeated.unionByName(differing).unionByName(single).repartition(8)
+    got = {(r.accession, r._n_distinct) for r in by_accession(catalog).collect()}
+    assert ("GCA_000000001.1", 1) in got and ("GCA_000000003.1", 1) in got
+    assert {n for a, n in got if a == "GCA_000000002.1"} == {500}
+    assert by_accession(catalog).count() == 1 + 500 + 1
+    conflicts = {r.accession: (r.n_rows, r.n_distinct, r.conflicting) for r in conflicting_accessions(catalog).collect()}
+    assert conflicts == {"GCA_000000001.1": (3000, 1, False), "GCA_000000002.1": (500, 500, True)}
+
+    held = spark.range(2000).select(
+        F.format_string("/c/d%04d/GCA_000000001.1.fasta", "id").alias("path"),
+        F.lit("GCA_000000001.1.fasta").alias("file_name"),
+        F.lit(5).cast("bigint").alias("size_bytes"),
+    ).repartition(8)
+    copies = duplicate_copies(held).collect()
+    assert len(copies) == 2000
+    assert [r.path for r in copies if r.kept] == ["/c/d1999/GCA_000000001.1.fasta"]
