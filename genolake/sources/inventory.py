@@ -39,14 +39,29 @@ def _naive_utc(t: _dt.datetime | None) -> _dt.datetime | None:
     return t
 
 
-def _walk_directories(root: str):
-    """Executor side: list every file below each directory of the batch, recursively."""
+def _walk_directories(root: str, batch_rows: int = 65536):
+    """Executor side: list every file below each directory of the batch, recursively.
+
+    Entries are emitted in batches of at most ``batch_rows``, so a folder holding a large
+    share of the collection streams out instead of being held whole in one batch.
+    """
     fs, base = storage.resolve(root)
     base = base.rstrip("/")
 
+    def emit(paths, names, sizes, times):
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(paths, pa.string()),
+                pa.array(names, pa.string()),
+                pa.array(sizes, pa.int64()),
+                pa.array(times, pa.timestamp("us")),
+            ],
+            schema=_LISTING,
+        )
+
     def walk(batches):
+        paths, names, sizes, times = [], [], [], []
         for batch in batches:
-            paths, names, sizes, times = [], [], [], []
             for directory in batch.column("directory").to_pylist():
                 selector = pafs.FileSelector(directory, recursive=True, allow_not_found=True)
                 for entry in fs.get_file_info(selector):
@@ -57,15 +72,11 @@ def _walk_directories(root: str):
                     names.append(entry.base_name)
                     sizes.append(entry.size)
                     times.append(_naive_utc(entry.mtime))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(paths, pa.string()),
-                    pa.array(names, pa.string()),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(times, pa.timestamp("us")),
-                ],
-                schema=_LISTING,
-            )
+                    if len(paths) >= batch_rows:
+                        yield emit(paths, names, sizes, times)
+                        paths, names, sizes, times = [], [], [], []
+        if paths:
+            yield emit(paths, names, sizes, times)
 
     return walk
 
@@ -75,7 +86,8 @@ def list_collection(spark: SparkSession, root: str, parallelism: int | None = No
 
     Only the names of the top-level folders are listed on the driver; each folder is then
     walked by an executor task, so a collection of many species folders is listed in
-    parallel.  Unlike the ``binaryFile`` source this keeps empty files, does not skip
+    parallel.  One folder is listed by one task, which streams its entries out in
+    bounded batches.  Unlike the ``binaryFile`` source this keeps empty files, does not skip
     folders whose names start with ``_`` or ``.``, and never reads file contents.
     """
     fs, base = storage.resolve(root)

@@ -128,3 +128,22 @@ def test_export_tree_writes_whole_files_and_never_overwrites(spark, scratch):
     again = {r.rel_path: r.status for r in export_fasta_tree(payloads, root).collect()}
     assert again["Foo_bar/GCA_1.1_Foo_bar.fasta"] == "unchanged"
     assert not [n for n in os.listdir(os.path.join(root, "Foo_bar")) if n.endswith(".part")]
+
+
+def test_folder_walk_streams_bounded_batches(scratch):
+    """A folder with many files is emitted in batches of the given size, none lost."""
+    import pyarrow as pa
+
+    from genolake.sources.inventory import _walk_directories
+
+    root = os.path.join(scratch, "genbank")
+    hot = os.path.join(root, "Hot_species")
+    os.makedirs(hot)
+    for i in range(7):
+        with open(os.path.join(hot, f"GCA_{i:09d}.1.fasta"), "wb") as f:
+            f.write(b">x\n")
+    directories = pa.RecordBatch.from_pydict({"directory": [hot]})
+    batches = list(_walk_directories(root, batch_rows=2)([directories]))
+    assert [b.num_rows for b in batches] == [2, 2, 2, 1]
+    names = sorted(n for b in batches for n in b.column("file_name").to_pylist())
+    assert names == [f"GCA_{i:09d}.1.fasta" for i in range(7)]
