@@ -147,3 +147,36 @@ def test_folder_walk_streams_bounded_batches(scratch):
     assert [b.num_rows for b in batches] == [2, 2, 2, 1]
     names = sorted(n for b in batches for n in b.column("file_name").to_pylist())
     assert names == [f"GCA_{i:09d}.1.fasta" for i in range(7)]
+
+
+def test_stored_name_fits_one_path_component():
+    from genolake.sinks.fasta_tree import stored_name
+
+    assert stored_name("GCA_1.1_Foo_bar.fasta") == "GCA_1.1_Foo_bar.fasta"
+    long_a = "GCA_000000001.1_" + "Zürich_" * 60 + "a.fasta"
+    long_b = "GCA_000000001.1_" + "Zürich_" * 60 + "b.fasta"
+    a, b = stored_name(long_a), stored_name(long_b)
+    assert len(a.encode("utf-8")) <= 255 and len(b.encode("utf-8")) <= 255
+    assert a.startswith("GCA_000000001.1_Zürich_") and a.endswith(".fasta")
+    assert a != b and stored_name(long_a) == a
+    exact = "x" * 249 + ".fasta"
+    assert stored_name(exact) == exact
+
+
+def test_export_tree_stores_over_long_names_under_a_short_name(spark, scratch):
+    from genolake.sinks.fasta_tree import stored_name
+
+    # Made-up genome whose descriptive name is longer than a file name may be.
+    name = "GCA_000000007.1_" + "_".join(f"token{i}" for i in range(60)) + "_Contig.fasta"
+    payloads = spark.createDataFrame(
+        [("Foo_bar", "GCA_000000007.1", name, b">7\nACGT\n")],
+        "scientific_name string, accession string, file_name string, fasta binary",
+    )
+    root = os.path.join(scratch, "tree")
+    (row,) = export_fasta_tree(payloads, root).collect()
+    assert row.rel_path == "Foo_bar/" + name and row.status == "written"
+    assert row.stored_path == "Foo_bar/" + stored_name(name) != row.rel_path
+    with open(os.path.join(root, row.stored_path), "rb") as f:
+        assert f.read() == b">7\nACGT\n"
+    (again,) = export_fasta_tree(payloads, root).collect()
+    assert again.status == "unchanged"
