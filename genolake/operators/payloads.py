@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
@@ -118,9 +119,7 @@ def decompress(fetched: DataFrame, keep=(), batch_bytes: int = 64 << 20) -> Data
     """
     keep = [c for c in keep if c not in DECOMPRESSED.names]
     out = StructType([fetched.schema[c] for c in keep] + list(DECOMPRESSED.fields))
-    arrow = pa.schema(
-        [(f.name, _ARROW_TYPES[type(f.dataType)]) for f in out.fields]
-    )
+    arrow = pa.schema([(f.name, _arrow_type(f)) for f in out.fields])
     return fetched.select(*keep, "accession", "content").mapInArrow(
         _unpack(keep, arrow, batch_bytes), out
     )
@@ -132,3 +131,12 @@ _ARROW_TYPES = {
     LongType: pa.int64(),
     BooleanType: pa.bool_(),
 }
+
+
+def _arrow_type(field: StructField) -> pa.DataType:
+    """Arrow type of an output column; binary columns use 64-bit offsets, since a batch
+    of genomes can pass 2 GiB."""
+    known = _ARROW_TYPES.get(type(field.dataType))
+    if known is not None:
+        return known
+    return to_arrow_schema(StructType([field])).field(0).type

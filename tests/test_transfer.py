@@ -166,3 +166,14 @@ def test_remote_audit_agrees_with_and_without_broadcast(spark, data_dir):
     scanned = sorted(tuple(r) for r in remote_problems(catalog, objects, broadcast_bytes=None).collect())
     assert broadcast == scanned
     assert {r[2] for r in broadcast} == {"bad_location", "no_object", "corrupt"}
+
+
+def test_decompress_carries_columns_of_any_type(spark):
+    import datetime
+
+    df = spark.createDataFrame(
+        [("GCA_1.1", PAYLOADS["GCA_1.1"], 3, datetime.date(2020, 1, 2), 1.5)],
+        "accession string, content binary, n int, day date, w double",
+    )
+    (row,) = decompress(df, keep=("n", "day", "w")).collect()
+    assert (row.n, row.day, row.w, row.status) == (3, datetime.date(2020, 1, 2), 1.5, "ok")
