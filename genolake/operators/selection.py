@@ -6,9 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genolake.functions import sanitize
+from genolake.operators.sizing import broadcast_if_small
 
+# A selection of distinct names measured at or below this many bytes is broadcast to the
+# catalog, which is then never shuffled by species.
+SELECTION_BROADCAST_BYTES = 64 << 20
 
-def mark_wanted(catalog: DataFrame, selection: DataFrame | None = None) -> DataFrame:
+
+def picked_names(selection: DataFrame, broadcast_bytes: int | None = SELECTION_BROADCAST_BYTES) -> DataFrame:
+    """Distinct ``scientific_name`` of a selection, marked for broadcast when it measures
+    small.  A selection is a user's list, so measuring it costs one small job; a larger
+    one is left to the planner, whose adaptive skew splitting covers a species holding a
+    large share of the catalog."""
+    return broadcast_if_small(selection.select("scientific_name").distinct(), broadcast_bytes)
+
+
+def mark_wanted(
+    catalog: DataFrame,
+    selection: DataFrame | None = None,
+    broadcast_bytes: int | None = SELECTION_BROADCAST_BYTES,
+) -> DataFrame:
     """The catalog with a ``wanted`` flag.
 
     ``selection`` is a DataFrame of ``scientific_name``; names must equal the sanitized
@@ -18,7 +35,7 @@ def mark_wanted(catalog: DataFrame, selection: DataFrame | None = None) -> DataF
     has_name = F.col("scientific_name").isNotNull()
     if selection is None:
         return catalog.withColumn("wanted", has_name)
-    picked = selection.select("scientific_name").distinct().withColumn("_picked", F.lit(True))
+    picked = picked_names(selection, broadcast_bytes).withColumn("_picked", F.lit(True))
     return (
         catalog.join(picked, "scientific_name", "left")
         .withColumn("wanted", has_name & F.coalesce(F.col("_picked"), F.lit(False)))
@@ -26,13 +43,15 @@ def mark_wanted(catalog: DataFrame, selection: DataFrame | None = None) -> DataF
     )
 
 
-def select_wanted(catalog: DataFrame, selection: DataFrame | None = None) -> DataFrame:
+def select_wanted(
+    catalog: DataFrame,
+    selection: DataFrame | None = None,
+    broadcast_bytes: int | None = SELECTION_BROADCAST_BYTES,
+) -> DataFrame:
     """Accessions of the selected species: ``(accession, scientific_name, ftp_path)``."""
     named = catalog.where(F.col("scientific_name").isNotNull())
     if selection is not None:
-        named = named.join(
-            selection.select("scientific_name").distinct(), "scientific_name", "left_semi"
-        )
+        named = named.join(picked_names(selection, broadcast_bytes), "scientific_name", "left_semi")
     return named.select("accession", "scientific_name", "ftp_path")
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from genolake.functions import accession_from_tokens, file_name_of
 from genolake.operators.payloads import gzip_ok
+from genolake.operators.sizing import broadcast_if_small, measured_bytes
 
 DEFAULT_PREFIX = "ftp://ftp.seqarchive.example/genomes/all/"
 # Genome file candidates, in the order they are tried.
@@ -110,29 +111,6 @@ def candidates(new: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
 
 # Request lists measured at or below this many bytes are broadcast to the object scan.
 REQUEST_BROADCAST_BYTES = 256 << 20
-# Per-row cost of a broadcast hash relation beyond the key and value bytes themselves.
-_ROW_OVERHEAD = 48
-
-
-def measured_bytes(keys: DataFrame) -> int:
-    """An upper estimate of the bytes a key-only DataFrame takes once broadcast.
-
-    Text columns count their UTF-8 length, other columns eight bytes, and every row a
-    fixed overhead; one aggregate over the rows computes it.
-    """
-    widths = [
-        F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
-        if f.dataType.typeName() in ("string", "binary")
-        else F.lit(8)
-        for f in keys.schema.fields
-    ]
-    per_row = F.lit(_ROW_OVERHEAD)
-    for w in widths:
-        per_row = per_row + w
-    total = keys.agg(F.sum(per_row.cast("bigint")).alias("b")).first().b
-    return int(total or 0)
-
-
 def _take_content(
     requests: DataFrame, objects: DataFrame, broadcast_bytes: int | None = REQUEST_BROADCAST_BYTES
 ) -> DataFrame:
@@ -143,9 +121,7 @@ def _take_content(
     chooses the join.  Callers pass a checkpointed list, so that measuring it does not run
     its plan again.
     """
-    side = requests
-    if broadcast_bytes and measured_bytes(requests) <= broadcast_bytes:
-        side = F.broadcast(requests)
+    side = broadcast_if_small(requests, broadcast_bytes)
     return objects.select("rel_path", "size_bytes", "content").join(side, "rel_path", "inner")
 
 

@@ -152,3 +152,35 @@ def test_hot_groups_of_copies(spark):
     copies = duplicate_copies(held).collect()
     assert len(copies) == 2000
     assert [r.path for r in copies if r.kept] == ["/c/d1999/GCA_000000001.1.fasta"]
+
+
+def test_selection_is_broadcast_when_measured_small(spark, data_dir):
+    """A selection whose plan the optimizer estimates as large but which measures small
+    is still broadcast, so the catalog is never shuffled by species; without the
+    broadcast the wanted flags are the same."""
+    from pyspark.sql import functions as F
+
+    from genolake.operators.catalog import enriched_catalog
+    from genolake.operators.selection import mark_wanted
+    from genolake.sources.catalog import catalog_from_table
+    from genolake.sources.taxonomy import taxonomy_from_table
+
+    folder = os.path.join(data_dir, "sf0.001")
+
+    def table(name):
+        return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+
+    catalog = enriched_catalog(
+        catalog_from_table(table("assemblies")), taxonomy_from_table(table("taxon_names"))
+    ).select("accession", "scientific_name")
+    some = [r.scientific_name for r in catalog.where("scientific_name IS NOT NULL").select("scientific_name").distinct().limit(3).collect()]
+    estimated_large = spark.range(10_000_000).where(F.col("id") < len(some)).select(
+        F.element_at(F.array(*[F.lit(n) for n in some]), (F.col("id") + 1).cast("int")).alias("scientific_name")
+    )
+    measured = mark_wanted(catalog, estimated_large)
+    planned = mark_wanted(catalog, estimated_large, broadcast_bytes=None)
+    assert "BroadcastHashJoin [scientific_name" in plan_of(measured)
+    assert "BroadcastHashJoin [scientific_name" not in plan_of(planned)
+    got, expected = measured.collect(), planned.collect()
+    assert len(got) == len(expected) and {tuple(r) for r in got} == {tuple(r) for r in expected}
+    assert measured.where("wanted").count() > 0
