@@ -93,3 +93,22 @@ def test_empty_catalog_refuses_to_prune(spark, tables, scratch):
     catalog = refresh_catalog(spark, empty, tables["taxonomy"], scratch)
     with pytest.raises(ValueError, match="empty"):
         sync_collection(spark, scratch, catalog, tables["held"], tables["objects"], "e", tables["selection"]).collect()
+
+
+def test_sync_stores_payloads_clustered_by_species(spark, tables, scratch):
+    """The payloads a sync stores are clustered by species before they are written, so
+    each species folder of the batch holds one file at this size, and every stored
+    genome is a row of the store exactly once."""
+    import glob
+
+    from genolake.sinks.payloads import read_payloads
+
+    store = os.path.join(scratch, "store")
+    changes = run(spark, store, tables, "clustered")
+    added = {r.accession for r in changes.where(F.col("action") == "added").collect()}
+    folders = glob.glob(os.path.join(store, "payloads", "batch=*", "scientific_name=*"))
+    assert folders
+    for folder in folders:
+        assert len(glob.glob(os.path.join(folder, "*.parquet"))) == 1, folder
+    stored = read_payloads(spark, store).select("accession").collect()
+    assert len(stored) == len({r.accession for r in stored}) == len(added)
