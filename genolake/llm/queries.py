@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genolake import storage
-from genolake.llm import exact, packing, simhash
+from genolake.llm import exact, mixing, packing, quality, simhash, topk, urls
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,3 +33,40 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packed.select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
     )
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance of every document to be drawn, and the draw, with large sources, languages and
+    topics held back and small ones lifted."""
+    margins = {"source": F.col("source"), "lang": F.col("lang"), "topic": mixing.text_topic(F.col("text"))}
+    drawn = mixing.mix(read_table(spark, folder, "documents"), margins, {"source": 0.7, "lang": 0.8, "topic": 0.9})
+    return drawn.select("row.doc_id", "row.source", "row.lang", "tokens", "probability", "drawn")
+
+
+# Sites and sections that are blocked or allowed whatever their pages hold.
+SITE_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on every page's address, by site rules and by what they teach about paths."""
+    return urls.judge(read_table(spark, folder, "pages"), SITE_RULES)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten best inner products for every hundredth vector, over all others."""
+    return topk.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10, scale=1024.0)
+
+
+def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of documents that people marked as good and harmless."""
+    return read_table(spark, folder, "labels").where("quality = 1 and toxic = 0").select("doc_id")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether it is kept."""
+    return quality.judge(read_table(spark, folder, "documents"), trusted_documents(spark, folder))
