@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genolake import storage
-from genolake.llm import exact, mixing, packing, quality, simhash, topk, urls
+from genolake.llm import exact, mixing, packing, quality, simhash, topk, urls, webtext
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +70,9 @@ def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under a model of trusted text, and whether it is kept."""
     return quality.judge(read_table(spark, folder, "documents"), trusted_documents(spark, folder))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = webtext.extract(read_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
