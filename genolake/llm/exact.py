@@ -16,9 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genolake.llm.intermediate import saved
+from genolake.operators.sizing import broadcast_if_small
 
 # Bytes of text a trie holds before its largest subtree is passed on.
 TRIE_BYTES = 64 << 20
+# Bytes up to which identifiers of dropped rows are broadcast to the texts.
+ID_BROADCAST_BYTES = 64 << 20
 # Bytes of text in one output batch.
 BATCH_BYTES = 8 << 20
 
@@ -193,3 +196,31 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)).alias("kept"),
         "text_sha256",
     )
+
+
+def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``docs`` without the rows whose identifier is in ``dropped`` (doc_id). Rows without an
+    identifier stay."""
+    ids = dropped.select(F.col("doc_id").alias("dropped_id")).where("dropped_id is not null").distinct()
+    return docs.join(broadcast_if_small(ids, ID_BROADCAST_BYTES), docs[id_col] == F.col("dropped_id"), "left_anti")
+
+
+def first_of_equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``exact_duplicates`` keeps, with all their columns.
+
+    Where an identifier alone does not tell rows apart, because it is null or repeated,
+    rows are matched by identifier and text, and one of each is kept."""
+    found = saved(exact_duplicates(docs, id_col, text_col), "duplicates")
+    unclear = found.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id")
+    clear = docs.where(docs[id_col].isNotNull())
+    clear = without_ids(clear, found.where("not kept").select("doc_id").unionByName(unclear), id_col)
+    kept = found.where("kept").join(unclear.withColumnRenamed("doc_id", "unclear_id"), F.expr("doc_id <=> unclear_id"), "left_semi")
+    if kept.isEmpty():
+        return clear
+    kept = kept.select(F.struct("doc_id", "text_sha256").alias("kept_key")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.struct(
+        F.col(id_col).cast("bigint").alias("doc_id"), F.sha2(normalized(F.col(text_col)).cast("binary"), 256).alias("text_sha256"),
+    ).alias("key"))
+    same = F.col("key").eqNullSafe(F.col("kept_key"))
+    rest = rows.join(broadcast_if_small(kept, ID_BROADCAST_BYTES), same, "left_semi").dropDuplicates(["key"])
+    return clear.unionByName(rest.select("row.*"))

@@ -78,14 +78,16 @@ def rake(cells: DataFrame, targets: dict[str, float | dict[str, float]], toleran
 
 def mix(
     docs: DataFrame, margins: dict[str, Column], targets: dict[str, float | dict[str, float]],
-    seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
+    scarce: float = 0.1, seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """One row per row of ``docs``: ``row`` (all its columns), ``tokens``, ``probability``, ``drawn``.
 
     ``margins`` names columns or expressions of ``docs``; ``targets`` has for each a dict of
     target shares, or an exponent that is applied to the present token shares: 1 keeps them,
-    0 makes all values equal. Probabilities are as large as they can be with every margin's
-    shares met in expectation; the cell that is scarcest against its target is taken whole.
+    0 makes all values equal. A document's probability is in proportion to what its cell needs.
+    Cells that hold the ``scarce`` part of all tokens and fall shortest of their targets are
+    taken whole; with ``scarce`` 0 that is only the scarcest one, every margin's shares are met
+    in expectation, and the sample is smaller.
 
     The draw depends on doc_id, text and ``seed`` alone, so repeated rows are drawn together
     and a repeated run draws the same documents. A null margin value counts as the empty
@@ -100,7 +102,7 @@ def mix(
     cells = rows.groupBy(*keys).agg(F.sum("tokens").alias("tokens"))
     fitted = rake(cells, {k: targets[m] for k, m in zip(keys, margins, strict=True)})
     ratio = F.col("weight") / F.col("tokens")
-    most = fitted.agg(F.max(ratio)).first()[0] or 1.0
-    chances = fitted.select(*keys, (ratio / F.lit(most)).alias("probability"))
+    most = fitted.agg(F.percentile(ratio, F.lit(1.0 - scarce), "tokens")).first()[0] or 1.0
+    chances = fitted.select(*keys, F.least(F.lit(1.0), ratio / F.lit(most)).alias("probability"))
     return rows.join(broadcast_if_small(chances, CELL_BROADCAST_BYTES), keys).select(
         "row", "tokens", "probability", (F.col("draw") < F.col("probability") * F.lit(float(_STEPS))).alias("drawn"))

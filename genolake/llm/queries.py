@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genolake import storage
-from genolake.llm import exact, mixing, packing, quality, simhash, topk, urls, webtext
+from genolake.llm import exact, mixing, packing, quality, simhash, substrings, topk, urls, webtext
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,11 +35,18 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Exponents for present token shares: below 1, large values are held back and small ones lifted.
+MIXING_TARGETS = {"source": 0.7, "lang": 0.8, "topic": 0.9}
+
+
+def mixing_margins() -> dict:
+    return {"source": F.col("source"), "lang": F.col("lang"), "topic": mixing.text_topic(F.col("text"))}
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Chance of every document to be drawn, and the draw, with large sources, languages and
-    topics held back and small ones lifted."""
-    margins = {"source": F.col("source"), "lang": F.col("lang"), "topic": mixing.text_topic(F.col("text"))}
-    drawn = mixing.mix(read_table(spark, folder, "documents"), margins, {"source": 0.7, "lang": 0.8, "topic": 0.9})
+    """Chance of every document to be drawn, and the draw, for balanced sources, languages
+    and topics."""
+    drawn = mixing.mix(read_table(spark, folder, "documents"), mixing_margins(), MIXING_TARGETS)
     return drawn.select("row.doc_id", "row.source", "row.lang", "tokens", "probability", "drawn")
 
 
@@ -76,3 +83,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     texts = webtext.extract(read_table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is left once passages of 400 bytes or more that occur
+    more than once are cut out, with a digest of the rest."""
+    left = substrings.without_repeats(read_table(spark, folder, "documents"), length=400)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
