@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 from genolake.llm.intermediate import saved
 from genolake.operators.sizing import broadcast_if_small
 
-# Bytes of text searched for anchors at once; a place among them takes PLACE_BITS bits.
-BLOCK_BYTES, PLACE_BITS = 4 << 20, 23
+# Bytes of text searched for anchors at once, few enough that their arrays stay in the
+# processor's cache; a place among them takes PLACE_BITS bits.
+BLOCK_BYTES, PLACE_BITS = 1 << 18, 20
 # Starts of strings in one batch of the index, and starts after which a finished index is dropped.
-BATCH_STARTS, INDEX_STARTS = 1 << 20, 1 << 22
+BATCH_STARTS, INDEX_STARTS = 1 << 17, 1 << 22
 # Bytes up to which lists of segments or spans are broadcast to the texts.
 SPAN_BROADCAST_BYTES = 48 << 20
 
