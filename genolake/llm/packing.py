@@ -26,8 +26,6 @@ CACHED_WORDS = 600_000
 OFFSET_BROADCAST_BYTES = 64 << 20
 # Output rows and bytes of ids in one batch.
 BATCH_ROWS, BATCH_BYTES = 4096, 8 << 20
-# A character that no word of ordinary text holds; it separates words that are encoded together.
-_MARK = "\x01"
 
 
 class WordEncoder:
@@ -41,23 +39,40 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_str(definition), {}
-        mark = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
-        self.mark = mark[0] if len(mark) == 1 else None
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that end a run of letters
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
+    def _learn_letters(self, words: list[str]) -> None:
+        """Learn words of letters alone, many at a time: each has one ending token."""
+        for at in range(0, len(words), 1000):
+            some = words[at:at + 1000]
+            ids = self._ids(" ".join(some))
+            ends = (np.flatnonzero(self.ends[ids]) + 1) * 4
+            if len(ends) != len(some):  # a letter that the tokenizer takes apart
+                self.known.update((w.encode(), self._ids(w).tobytes()) for w in some)
+                continue
+            data, ends = ids.tobytes(), ends.tolist()
+            self.known.update((w.encode(), data[i:j]) for w, i, j in zip(some, [0, *ends], ends, strict=False))
+
     def _learn(self, words: list[bytes]) -> None:
-        plain = [w for w in words if b"\x01" not in w] if self.mark is not None else []
-        for at in range(0, len(plain), 1000):
-            some = plain[at:at + 1000]
-            ids = self._ids(f" {_MARK} ".join(w.decode() for w in some))
-            marks = np.flatnonzero(ids == self.mark)
-            data, starts, ends = ids.tobytes(), [0, *(marks * 4 + 4).tolist()], [*(marks * 4).tolist(), len(ids) * 4]
-            self.known.update(zip(some, (data[i:j] for i, j in zip(starts, ends, strict=True)), strict=True))
+        """Learn words; those that differ by case or by one comma or full stop are encoded once."""
+        alike: list[tuple[bytes, bytes, bytes]] = []
         for word in words:
-            if word not in self.known:
+            letters, mark = (word[:-1], word[-1:]) if word[-1:] in (b",", b".") else (word, b"")
+            text = letters.decode()
+            if text.isalpha() and "\u0130" not in text and "\u03a3" not in text:
+                alike.append((word, text.lower().encode(), mark))
+            else:
                 self.known[word] = self._ids(word.decode()).tobytes()
+        self._learn_letters([w.decode() for w in {a[1] for a in alike}.difference(self.known)])
+        for mark in {a[2] for a in alike}.difference(self.known):
+            self.known[mark] = self._ids(mark.decode()).tobytes()
+        for word, letters, mark in alike:
+            self.known[word] = self.known[letters] + self.known[mark]
 
     def encode(self, text: bytes) -> bytes:
         """Ids of a UTF-8 text as little-endian unsigned 32-bit numbers."""
