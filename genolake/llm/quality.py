@@ -26,7 +26,7 @@ TRUSTED_BROADCAST_BYTES = 64 << 20
 # Languages whose models (8 MiB each) are sent to a scoring task together.
 LANGUAGES_AT_ONCE = 8
 # Bytes of text turned into symbols at once.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def byte_classes() -> np.ndarray:
@@ -60,8 +60,8 @@ def _pieces(text: bytes) -> Iterator[bytes]:
         yield text[at:at + BLOCK_BYTES]
 
 
-def _by_language(batches: Iterator[pa.RecordBatch], lang: int, text: int) -> Iterator[tuple[str, list[int], list[bytes]]]:
-    """(language, row numbers of its batch, texts), with very long texts in pieces."""
+def _by_language(batches: Iterator[pa.RecordBatch], lang: int, text: int) -> Iterator[tuple[pa.RecordBatch, dict]]:
+    """Each batch with its row numbers and texts by language, very long texts in pieces."""
     for batch in batches:
         groups: dict[str, tuple[list[int], list[bytes]]] = {}
         for row, (name, value) in enumerate(zip(batch.column(lang).to_pylist(), batch.column(text), strict=True)):
@@ -76,15 +76,12 @@ def gram_counts(docs: DataFrame) -> DataFrame:
     """(lang, gram, n) over all texts of ``docs`` (lang, text as bytes)."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, totals, waiting = byte_classes(), {}, {}
+        classes, totals = byte_classes(), {}
         for _, groups in _by_language(batches, 0, 1):
             for lang, (_, texts) in groups.items():
-                held = waiting.setdefault(lang, [])
-                held.append(_grams(texts, classes)[0])
-                if sum(map(len, held)) > BLOCK_BYTES:
-                    totals[lang] = totals.get(lang, 0) + np.bincount(np.concatenate(waiting.pop(lang)), minlength=SYMBOLS**3)
-        for lang, held in waiting.items():
-            totals[lang] = totals.get(lang, 0) + np.bincount(np.concatenate(held), minlength=SYMBOLS**3)
+                if lang not in totals:
+                    totals[lang] = np.zeros(SYMBOLS**3, np.int64)
+                np.add.at(totals[lang], _grams(texts, classes)[0], 1)
         for lang, counts in totals.items():
             seen = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays(
