@@ -102,7 +102,7 @@ def mix(
     cells = rows.groupBy(*keys).agg(F.sum("tokens").alias("tokens"))
     fitted = rake(cells, {k: targets[m] for k, m in zip(keys, margins, strict=True)})
     ratio = F.col("weight") / F.col("tokens")
-    most = fitted.agg(F.percentile(ratio, F.lit(1.0 - scarce), "tokens")).first()[0] or 1.0
+    most = fitted.agg(F.percentile(ratio, F.lit(1.0 - scarce), F.col("tokens"))).first()[0] or 1.0
     chances = fitted.select(*keys, F.least(F.lit(1.0), ratio / F.lit(most)).alias("probability"))
     return rows.join(broadcast_if_small(chances, CELL_BROADCAST_BYTES), keys).select(
         "row", "tokens", "probability", (F.col("draw") < F.col("probability") * F.lit(float(_STEPS))).alias("drawn"))
