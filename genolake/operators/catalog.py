@@ -76,8 +76,13 @@ def conflicting_from(grouped: DataFrame) -> DataFrame:
 
 def consistent_rows(catalog: DataFrame) -> DataFrame:
     """One row per accession: exact repeats count once, and an accession listed with two
-    or more different rows is left out entirely."""
-    return consistent_from(by_accession(catalog))
+    or more different rows is left out entirely.
+
+    An accession is consistent when its smallest and largest rows are equal. Both are
+    partial aggregates, so repeats collapse before the only exchange."""
+    row = F.struct(*[F.col(c) for c in catalog.columns])
+    ends = catalog.where("accession is not null").groupBy("accession").agg(F.min(row).alias("low"), F.max(row).alias("high"))
+    return ends.where("low <=> high").select("low.*")
 
 
 def conflicting_rows(catalog: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Spark has no gzip function for binary columns, so these steps run as Arrow-batch
 Python over the ``content`` column.  Input batches are bounded by
 ``spark.sql.execution.arrow.maxBytesPerBatch``; output batches are cut by bytes too,
 because an unpacked genome is several times larger than its payload.  A payload is
-``ok`` only if it is complete gzip data: every member whole, nothing else after it.
+``ok`` only if it is complete gzip data: every member whole, nothing but zero padding after it.
 Plain text, truncated data and empty payloads are ``corrupt``; none stops the job.
 """
 
@@ -27,7 +27,9 @@ from pyspark.sql.types import (
 )
 
 OK, CORRUPT = "ok", "corrupt"
-_CHUNK = 1 << 22
+# Most bytes unpacked in one step, and bytes of input given to it: what follows a member in
+# its slice is copied, so slices are short.
+_CHUNK, _SLICE = 1 << 22, 1 << 16
 
 
 def gunzip(data: bytes | None, keep: bool = True) -> bytes | None:
@@ -38,27 +40,25 @@ def gunzip(data: bytes | None, keep: bool = True) -> bytes | None:
     """
     if not data:
         return None
-    out = []
-    rest = memoryview(data)
+    view, at, out = memoryview(data), 0, []
     try:
-        while rest:
-            d = zlib.decompressobj(wbits=31)
-            piece = d.decompress(rest, _CHUNK)
-            while True:
-                if keep:
-                    out.append(piece)
-                if d.eof:
-                    break
-                if d.unconsumed_tail:
-                    piece = d.decompress(d.unconsumed_tail, _CHUNK)
-                    continue
-                piece = d.flush()
-                if keep:
-                    out.append(piece)
-                if not d.eof:
+        while at < len(view):
+            member = zlib.decompressobj(wbits=31)
+            while not member.eof:
+                if at == len(view):
                     return None
-                break
-            rest = memoryview(d.unused_data)
+                rest = view[at:at + _SLICE]
+                at += len(rest)
+                while True:
+                    piece = member.decompress(rest, _CHUNK)
+                    if keep:
+                        out.append(piece)
+                    rest = member.unconsumed_tail
+                    if member.eof or not rest and len(piece) < _CHUNK:
+                        break
+            at -= len(member.unused_data)
+            while at < len(view) and view[at] == 0:  # zero padding after a member is allowed
+                at += 1
     except zlib.error:
         return None
     return b"".join(out) if keep else b""

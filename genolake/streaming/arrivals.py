@@ -27,17 +27,13 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 def process_arrivals(objects: DataFrame, catalog: DataFrame) -> DataFrame:
     """``(rel_path, accession, outcome, status)`` for each distinct arrived object; works
     on a streaming or a batch DataFrame alike."""
-    arrived = (
-        objects.select("rel_path", "content")
-        .withColumn("file_name", file_name_of("rel_path"))
-        .where(F.col("file_name").endswith("gz"))
-        .dropDuplicates(["rel_path"])
-    )
+    arrived = objects.withColumn("file_name", file_name_of("rel_path")).where(F.col("file_name").endswith("gz"))
+    # Content is checked where it is read; only the path and the outcome are exchanged.
     checked = arrived.select(
         "rel_path",
         accession_from_tokens("file_name").alias("accession"),
         F.when(gzip_ok("content"), OK).otherwise(CORRUPT).alias("status"),
-    )
+    ).dropDuplicates(["rel_path"])
     known = catalog.select("accession", "scientific_name", F.lit(True).alias("_listed"))
     outcome = (
         F.when(F.col("_listed").isNull(), UNKNOWN)

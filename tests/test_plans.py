@@ -154,6 +154,27 @@ def test_hot_groups_of_copies(spark):
     assert [r.path for r in copies if r.kept] == ["/c/d1999/GCA_000000001.1.fasta"]
 
 
+def test_consistent_catalog_rows_take_one_exchange(spark):
+    """Made-up rows: repeated, conflicting, with nulls, and without an accession."""
+    from genolake.operators.catalog import consistent_rows
+
+    rows = [("a", "1", None), ("a", "1", None), ("b", "1", "x"), ("b", None, "x"), ("c", None, None), (None, "1", "x")]
+    catalog = spark.createDataFrame(rows, "accession string, v string, w string").repartition(4, "v")
+    found = consistent_rows(catalog)
+    plan = plan_of(found)
+    assert plan.count("Exchange hashpartitioning(accession") == 1 and "Join" not in plan
+    assert sorted(map(tuple, found.collect())) == [("a", "1", None), ("c", None, None)]
+
+
+def test_arriving_content_is_not_exchanged(spark, data_dir):
+    from genolake.streaming.arrivals import process_arrivals
+
+    objects = spark.read.parquet(os.path.join(data_dir, "sf0.001", "remote_objects.parquet"))
+    catalog = spark.createDataFrame([("GCA_000000001.1", "x")], "accession string, scientific_name string")
+    plan = plan_of(process_arrivals(objects, catalog))
+    assert "content" not in plan[:plan.index("ArrowEvalPython")]
+
+
 def test_selection_is_broadcast_when_measured_small(spark, data_dir):
     """A selection whose plan the optimizer estimates as large but which measures small
     is still broadcast, so the catalog is never shuffled by species; without the

@@ -177,3 +177,35 @@ def test_decompress_carries_columns_of_any_type(spark):
     )
     (row,) = decompress(df, keep=("n", "day", "w")).collect()
     assert (row.n, row.day, row.w, row.status) == (3, datetime.date(2020, 1, 2), 1.5, "ok")
+
+
+def test_gzip_check_takes_time_in_proportion_and_allows_padding():
+    """Made-up payloads of many small members, as block-compressed genomes have."""
+    import gzip
+    import time
+
+    from genolake.operators.payloads import gunzip
+
+    member = gzip.compress(os.urandom(3000))
+
+    def seconds(n):
+        data, start = member * n, time.process_time()
+        assert gunzip(data, keep=False) is not None
+        return time.process_time() - start
+
+    seconds(500)
+    assert seconds(8000) < 12 * max(seconds(2000), 0.01)
+    text = os.urandom(10_000) + bytes(9 << 20)
+    data = gzip.compress(text)
+    assert gunzip(data + member) == text + gzip.decompress(member)
+    assert gunzip(data + bytes(700) + member + bytes(5)) == text + gzip.decompress(member)
+    assert gunzip(data[:-1]) is None and gunzip(data + b"x") is None and gunzip(b"") is None
+
+
+def test_manifest_has_no_empty_shard(spark, scratch):
+    from genolake.sinks.manifest import write_manifest
+
+    lines = spark.range(0, 100, 1, 4).where("id >= 60").selectExpr("cast(id as string) as rel_path")
+    written = write_manifest(lines, scratch, max_lines=15)
+    sizes = [os.path.getsize(os.path.join(written, f)) for f in os.listdir(written) if f.startswith("part-")]
+    assert sizes and min(sizes) > 0 and spark.read.text(written).count() == 40
