@@ -30,7 +30,11 @@ _OWNER = "text binary, n_bytes bigint, hash bigint, keep_id bigint, group_size b
 
 def normalized(text: Column) -> Column:
     """A text as it is compared: null is empty, each run of ASCII white space one space."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    spaced = F.coalesce(text, F.lit(""))
+    for other in "\t\n\x0b\f\r":
+        spaced = F.replace(spaced, F.lit(other), F.lit(" "))
+    # Few texts have runs; the others are spared the regular expression.
+    return F.when(F.contains(spaced, F.lit("  ")), F.regexp_replace(spaced, " +", " ")).otherwise(spaced)
 
 
 class _Node:
