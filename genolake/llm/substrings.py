@@ -29,7 +29,7 @@ from genolake.operators.sizing import broadcast_if_small
 # processor's cache; a place among them takes PLACE_BITS bits.
 BLOCK_BYTES, PLACE_BITS = 1 << 18, 20
 # Starts of strings in one batch of the index, and starts after which a finished index is dropped.
-BATCH_STARTS, INDEX_STARTS = 1 << 17, 1 << 22
+BATCH_STARTS, INDEX_STARTS = 1 << 16, 1 << 19
 # Bytes up to which lists of segments or spans are broadcast to the texts.
 SPAN_BROADCAST_BYTES = 48 << 20
 
