@@ -27,6 +27,7 @@ from genolake.operators import catalog as cat
 from genolake.operators import inventory as inv
 from genolake.operators import reconcile as rec
 from genolake.operators import rename as ren
+from genolake.operators import retention as ret
 from genolake.operators import selection as sel
 from genolake.operators import transfer as tr
 from genolake.operators.payloads import OK, decompress
@@ -506,6 +507,14 @@ def stream_remote_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
+# Store -------------------------------------------------------------------------------
+
+
+def retention_report(spark: SparkSession, root: str) -> DataFrame:
+    """Superseded snapshots of every store and what dropping them would free."""
+    return ret.superseded_snapshots(InputTables(spark, root).store_snapshots())
+
+
 # Sync --------------------------------------------------------------------------------
 
 

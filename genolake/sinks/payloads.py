@@ -45,16 +45,17 @@ def _batches(store_root: str) -> list[str]:
     ]
 
 
-def read_payloads(spark: SparkSession, store_root: str) -> DataFrame | None:
-    """All committed payload rows, or None when nothing is stored yet."""
+def read_payloads(spark: SparkSession, store_root: str, extra: tuple[str, ...] = ()) -> DataFrame | None:
+    """All committed payload rows, or None when nothing is stored yet.  ``extra`` names
+    text columns that were stored beside the usual ones."""
     batches = _batches(store_root)
     if not batches:
         return None
     return (
-        spark.read.schema(_STORED)
+        spark.read.schema(", ".join([_STORED, *[f"{name} string" for name in extra]]))
         .option("basePath", storage.join(store_root, "payloads"))
         .parquet(*batches)
-        .select(*PAYLOAD_COLUMNS)
+        .select(*PAYLOAD_COLUMNS, *extra)
     )
 
 
@@ -71,7 +72,12 @@ def stored_accessions(spark: SparkSession, store_root: str) -> DataFrame | None:
 
 
 def store_payloads(
-    spark: SparkSession, rows: DataFrame, store_root: str, batch: str, skip_stored: bool = True
+    spark: SparkSession,
+    rows: DataFrame,
+    store_root: str,
+    batch: str,
+    skip_stored: bool = True,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame | None:
     """Append genomes not yet stored as batch ``batch``; returns all stored rows.
 
@@ -80,6 +86,7 @@ def store_payloads(
     of the batch has committed, the batch is not written again.  ``skip_stored`` drops
     rows whose accession is stored already; a caller that removed those from its request
     keys before fetching passes False, so no genome bytes meet the stored keys in a join.
+    ``extra`` names further text columns to store.
     """
     root = storage.join(store_root, "payloads")
     done = [
@@ -89,7 +96,7 @@ def store_payloads(
     ]
     if not done:
         stored = stored_accessions(spark, store_root) if skip_stored else None
-        fresh = rows.select(*PAYLOAD_COLUMNS)
+        fresh = rows.select(*PAYLOAD_COLUMNS, *extra)
         if stored is not None:
             fresh = fresh.join(stored, "accession", "left_anti")
         location = storage.join(root, f"batch={batch}-{storage.new_version()}")
@@ -100,7 +107,7 @@ def store_payloads(
             .partitionBy("scientific_name")
             .parquet(location)
         )
-    return read_payloads(spark, store_root)
+    return read_payloads(spark, store_root, extra)
 
 
 def species_partitions(payloads: DataFrame) -> DataFrame:

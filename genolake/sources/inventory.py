@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 import pyarrow as pa
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genolake import schemas, storage
+from genolake import storage
 from genolake.sources.catalog import check_columns
 
-_LISTING = pa.schema(
+_ENTRIES = pa.schema(
     [
-        ("path", pa.string()),
+        ("rel_path", pa.string()),
         ("file_name", pa.string()),
         ("size_bytes", pa.int64()),
         ("modified_at", pa.timestamp("us")),
+        ("is_folder", pa.bool_()),
     ]
 )
+_ENTRY_COLUMNS = (
+    "rel_path string, file_name string, size_bytes bigint, modified_at timestamp_ntz, is_folder boolean"
+)
 
 
 def held_from_table(listing: DataFrame) -> DataFrame:
@@ -31,78 +33,60 @@ def held_from_table(listing: DataFrame) -> DataFrame:
     return listing.select(*cols)
 
 
-def _naive_utc(t: _dt.datetime | None) -> _dt.datetime | None:
-    if t is None:
-        return None
-    if t.tzinfo is not None:
-        t = t.astimezone(_dt.timezone.utc).replace(tzinfo=None)
-    return t
-
-
-def _walk_directories(root: str, batch_rows: int = 65536):
-    """Executor side: list every file below each directory of the batch, recursively.
-
-    Entries are emitted in batches of at most ``batch_rows``, so a folder holding a large
-    share of the collection streams out instead of being held whole in one batch.
-    """
+def _list_folders(root: str, batch_rows: int = 65536):
+    """Executor side: the direct entries of each folder of the batch, named below ``root``."""
     fs, base = storage.resolve(root)
-    base = base.rstrip("/")
-
-    def emit(paths, names, sizes, times):
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array(paths, pa.string()),
-                pa.array(names, pa.string()),
-                pa.array(sizes, pa.int64()),
-                pa.array(times, pa.timestamp("us")),
-            ],
-            schema=_LISTING,
-        )
-
-    def walk(batches):
-        paths, names, sizes, times = [], [], [], []
+
+    def listed(batches):
         for batch in batches:
-            for directory in batch.column("directory").to_pylist():
-                selector = pafs.FileSelector(directory, recursive=True, allow_not_found=True)
-                for entry in fs.get_file_info(selector):
-                    if entry.type != pafs.FileType.File:
-                        continue
-                    rel = entry.path[len(base):].lstrip("/")
-                    paths.append(storage.join(root, rel))
-                    names.append(entry.base_name)
-                    sizes.append(entry.size)
-                    times.append(_naive_utc(entry.mtime))
-                    if len(paths) >= batch_rows:
-                        yield emit(paths, names, sizes, times)
-                        paths, names, sizes, times = [], [], [], []
-        if paths:
-            yield emit(paths, names, sizes, times)
-
-    return walk
-
-
-def list_collection(spark: SparkSession, root: str, parallelism: int | None = None) -> DataFrame:
+            for folder in batch.column("folder").to_pylist():
+                entries = fs.get_file_info(
+                    pafs.FileSelector(storage.join(base, folder) if folder else base, allow_not_found=True)
+                )
+                for at in range(0, len(entries), batch_rows):
+                    some = entries[at:at + batch_rows]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array([f"{folder}/{e.base_name}" if folder else e.base_name for e in some], pa.string()),
+                            pa.array([e.base_name for e in some], pa.string()),
+                            pa.array([e.size for e in some], pa.int64()),
+                            pa.array([None if e.mtime_ns is None else e.mtime_ns // 1000 for e in some], pa.timestamp("us")),
+                            pa.array([e.type == pafs.FileType.Directory for e in some], pa.bool_()),
+                        ],
+                        schema=_ENTRIES,
+                    )
+
+    return listed
+
+
+def walk_collection(spark: SparkSession, root: str, parallelism: int | None = None) -> DataFrame:
+    """``(rel_path, file_name, size_bytes, modified_at)`` of every file below ``root``.
+
+    The tree is walked level by level: all folders of one depth are listed by executor
+    tasks, and the folders found there make the next level.  A species folder with many
+    subfolders is thus shared among tasks, and no listing passes through the driver.
+    """
+    tasks = parallelism or spark.sparkContext.defaultParallelism
+    level, files = spark.createDataFrame([("",)], "folder string"), None
+    while files is None or not level.isEmpty():
+        found = level.repartition(tasks).mapInArrow(_list_folders(root), _ENTRY_COLUMNS).checkpoint(eager=True)
+        here = found.where("not is_folder").drop("is_folder")
+        files = here if files is None else files.unionByName(here)
+        level = found.where("is_folder").select(F.col("rel_path").alias("folder"))
+    return files
+
+
+def list_collection(
+    spark: SparkSession, root: str, parallelism: int | None = None, shown_root: str | None = None
+) -> DataFrame:
     """Every file below ``root``, at any depth, empty files and dot-folders included.
 
-    Only the names of the top-level folders are listed on the driver; each folder is then
-    walked by an executor task, so a collection of many species folders is listed in
-    parallel.  One folder is listed by one task, which streams its entries out in
-    bounded batches.  Unlike the ``binaryFile`` source this keeps empty files, does not skip
-    folders whose names start with ``_`` or ``.``, and never reads file contents.
+    Paths start with ``shown_root``, by default ``root`` itself, for a collection that is
+    mounted elsewhere than its listing says.  Unlike the ``binaryFile`` source this keeps
+    empty files, does not skip folders whose names start with ``_`` or ``.``, takes names
+    as they are and never reads file contents.
     """
-    fs, base = storage.resolve(root)
-    top = fs.get_file_info(pafs.FileSelector(base, recursive=False))
-    folders = [e.path for e in top if e.type == pafs.FileType.Directory]
-    loose = [
-        (storage.join(root, e.base_name), e.base_name, e.size, _naive_utc(e.mtime))
-        for e in top
-        if e.type == pafs.FileType.File
-    ]
-    n = parallelism or max(1, min(len(folders), spark.sparkContext.defaultParallelism * 4))
-    dirs = spark.createDataFrame([(d,) for d in folders], "directory string")
-    listed = dirs.repartition(n).mapInArrow(_walk_directories(root), schemas.HELD_FILES)
-    if loose:
-        listed = listed.unionByName(spark.createDataFrame(loose, schemas.HELD_FILES))
-    return listed.select(
-        "path", "file_name", F.col("size_bytes").cast("bigint"), "modified_at"
+    prefix = (root if shown_root is None else shown_root).rstrip("/") + "/"
+    return walk_collection(spark, root, parallelism).select(
+        F.concat(F.lit(prefix), "rel_path").alias("path"), "file_name", "size_bytes", "modified_at"
     )

@@ -1,4 +1,4 @@
-"""The five input tables of a run, read from one folder of Parquet files."""
+"""The input tables of a run, read from one folder of Parquet files."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ _FIXED = {
 @dataclass(frozen=True)
 class InputTables:
     """Parquet inputs named ``assemblies``, ``taxon_names``, ``held_files``,
-    ``remote_objects`` and ``species_picks`` inside ``root``."""
+    ``remote_objects``, ``species_picks`` and ``store_snapshots`` inside ``root``."""
 
     spark: SparkSession
     root: str
@@ -46,3 +46,6 @@ class InputTables:
 
     def species_picks(self) -> DataFrame:
         return self._read("species_picks")
+
+    def store_snapshots(self) -> DataFrame:
+        return self._read("store_snapshots")

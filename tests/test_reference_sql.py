@@ -11,7 +11,7 @@ import pytest
 from genolake import jobs
 
 STATEMENTS = jobs.reference_sql()
-TABLES = ("assemblies", "taxon_names", "held_files", "remote_objects", "species_picks")
+TABLES = ("assemblies", "taxon_names", "held_files", "remote_objects", "species_picks", "store_snapshots")
 
 
 def normalize(value):
