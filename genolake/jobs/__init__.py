@@ -22,7 +22,8 @@ from genolake import storage
 from genolake.functions import distinct_tokens as distinct_tokens_expr
 from genolake.functions import accession_from_tokens as tokens_expr
 from genolake.functions import drop_rank_words as drop_rank_words_expr
-from genolake.functions import file_name_of, sanitize
+from genolake.functions import file_name_of, is_genome_file, sanitize
+from genolake.functions import parse_accession as accession_expr
 from genolake.operators import catalog as cat
 from genolake.operators import inventory as inv
 from genolake.operators import reconcile as rec
@@ -35,7 +36,7 @@ from genolake.plans.build import refresh_catalog
 from genolake.plans.status import status_report as run_status_report
 from genolake.plans.sync import SyncStopped, apply_changes
 from genolake.plans.sync import sync_collection as run_sync
-from genolake.sinks.fasta_tree import export_fasta_tree as run_export
+from genolake.sinks.fasta_tree import export_with_index
 from genolake.sinks.manifest import read_manifest, write_manifest
 from genolake.sinks.payloads import PAYLOAD_PARQUET, read_payloads, spread_for_store, store_payloads
 from genolake.sinks.species_dirs import make_species_dirs
@@ -389,10 +390,8 @@ def status_by_species(spark: SparkSession, root: str) -> DataFrame:
 def held_bytes_by_species(spark: SparkSession, root: str) -> DataFrame:
     """Bytes per directory: current, old and other."""
     t = _Inputs(spark, root)
-    held = t.held()
-    listing = inv.scan_inventory(held).join(
-        inv.accession_files(held).select("path", "accession"), "path", "left"
-    )
+    accession = F.when(is_genome_file("file_name"), accession_expr("file_name"))
+    listing = inv.scan_inventory(t.held()).withColumn("accession", accession)
     return rec.held_bytes_by_directory(t.assessment(), listing)
 
 
@@ -472,9 +471,7 @@ def sink_by_species(spark: SparkSession, root: str) -> DataFrame:
 def export_fasta_tree(spark: SparkSession, root: str) -> DataFrame:
     """Export the stored genomes as a folder tree of named FASTA files."""
     payloads, store = _stored(spark, _Inputs(spark, root))
-    report = storage.join(store, "export_report")
-    run_export(payloads, storage.join(store, "export")).write.parquet(report)
-    return spark.read.parquet(report).select("rel_path", "accession", "size_bytes")
+    return export_with_index(payloads, storage.join(store, "export")).select("rel_path", "accession", "size_bytes")
 
 
 def route_incoming(spark: SparkSession, root: str) -> DataFrame:

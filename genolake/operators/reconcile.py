@@ -204,7 +204,11 @@ def held_bytes_by_directory(assessment: DataFrame, listing: DataFrame) -> DataFr
     accession, ``accession``.
     """
     states = assessment.where(F.col("state").isin(CURRENT, OLD)).select("accession", "state")
-    rows = listing.join(states, "accession", "left")
+    # Files without an accession take no part in the join, where they would share one key.
+    has_accession = F.col("accession").isNotNull()
+    rows = listing.where(has_accession).join(states, "accession", "left").select("directory", "size_bytes", "state")
+    others = listing.where(~has_accession).select("directory", "size_bytes", F.lit(None).cast("string").alias("state"))
+    rows = rows.unionByName(others)
     return rows.groupBy("directory").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_files"),
         F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("bigint").alias("total_bytes"),

@@ -10,8 +10,9 @@ Local disks and HDFS refuse a path component longer than 255 bytes, and descript
 genome names built from long organism names can exceed that.  Such a file is stored
 under a shortened name (its leading characters, a digest of the whole name and the
 same extension), which keeps the accession at its start and differs for different
-names; the report keeps the full name and gives the stored path beside it.  Tasks follow the splits of the payload store as it is read; the genome
-bytes are not shuffled.
+names; the report keeps the full name and gives the stored path beside it, and is kept
+in the exported tree as its index.  Tasks follow the splits of the payload store as it is
+read; the genome bytes are not shuffled.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from genolake import storage
 
 # The longest path component, in bytes, that local file systems and HDFS accept.
 MAX_NAME_BYTES = 255
+# Folder below the exported tree whose tables say under which path each genome is stored.
+INDEX = "_index"
 
 EXPORTED = StructType(
     [
@@ -117,3 +120,11 @@ def export_fasta_tree(payloads: DataFrame, root: str) -> DataFrame:
     """
     rows = payloads.select("scientific_name", "accession", "file_name", "fasta")
     return rows.mapInArrow(_writer(root), EXPORTED)
+
+
+def export_with_index(payloads: DataFrame, root: str) -> DataFrame:
+    """Run ``export_fasta_tree`` and keep its report in the tree, where a reader who has only
+    the exported folder finds the stored path of every genome.  Each export adds a table."""
+    index = storage.join(root, INDEX, storage.new_version())
+    export_fasta_tree(payloads, root).write.parquet(index)
+    return payloads.sparkSession.read.schema(EXPORTED).parquet(index)
