@@ -1,187 +1,208 @@
-"""Text quality by a language model of trusted text.
-
-An interpolated Kneser-Ney model with modified discounts predicts each symbol from the two
-before it. Symbols are classes of UTF-8 bytes, of which there are 128, so that a language's
-model is a table of 128**3 probabilities however much text it is counted from. Documents
-whose perplexity is high for their language are rejected.
+"""Text quality by a word model of trusted text.
+
+An interpolated Kneser-Ney model with modified discounts predicts each word from the one
+before it. Words and pairs of words are counted over all trusted text and stay in tables
+dealt by n-gram, so the model grows with its text. It is kept in back-off form: every n-gram
+has one weight, and a text's log probability is the sum of the weights of the n-grams it
+holds. Texts are therefore scored by one join of their own counted n-grams with the weights.
+Documents whose perplexity is high for their language are rejected.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genolake.llm.intermediate import saved
 from genolake.operators.sizing import broadcast_if_small
 
-# Classes of bytes, and bits that hold one.
-SYMBOLS, BITS = 128, 7
 # Bytes up to which the ids of trusted documents are broadcast.
 TRUSTED_BROADCAST_BYTES = 64 << 20
-# Languages whose models (8 MiB each) are sent to a scoring task together.
-LANGUAGES_AT_ONCE = 8
-# Bytes of text turned into symbols at once.
-BLOCK_BYTES = 1 << 20
-
-
-def byte_classes() -> np.ndarray:
-    """Class of each byte: white space 0, digits 1, every other printable ASCII character
-    its own, pairs of continuation bytes, kinds of leading bytes, and the rest."""
-    classes = np.full(256, SYMBOLS - 1, np.int32)
-    classes[[9, 10, 11, 12, 13, 32]] = 0
-    classes[48:58] = 1
-    others = [b for b in range(33, 127) if not 48 <= b < 58]
-    classes[others] = np.arange(2, 2 + len(others))
-    first = 2 + len(others)
-    classes[128:192] = first + np.arange(64) // 2
-    classes[192:224], classes[224:240] = first + 32, first + 33
-    return classes
-
-
-def _grams(texts: list[bytes], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all three-symbol sequences of the texts, each with two spaces before it, and
-    where each text's begin."""
-    joined = np.frombuffer(b"".join(b"  " + t + b" " for t in texts), np.uint8)
-    symbols = classes[joined]
-    codes = symbols[:-2] << 2 * BITS | symbols[1:-1] << BITS | symbols[2:]
-    starts = np.cumsum([0, *[len(t) + 3 for t in texts[:-1]]])
-    keep = np.ones(len(codes), bool)
-    keep[np.concatenate([starts[1:] - 1, starts[1:] - 2])] = False  # these reach into the next text
-    return codes[keep], starts - 2 * np.arange(len(texts))
-
-
-def _pieces(text: bytes) -> Iterator[bytes]:
-    for at in range(0, max(1, len(text)), BLOCK_BYTES):
-        yield text[at:at + BLOCK_BYTES]
-
-
-def _by_language(batches: Iterator[pa.RecordBatch], lang: int, text: int) -> Iterator[tuple[pa.RecordBatch, dict]]:
-    """Each batch with its row numbers and texts by language, very long texts in pieces."""
-    for batch in batches:
-        groups: dict[str, tuple[list[int], list[bytes]]] = {}
-        for row, (name, value) in enumerate(zip(batch.column(lang).to_pylist(), batch.column(text), strict=True)):
-            for piece in _pieces(value.as_py() or b""):
-                rows, texts = groups.setdefault(name, ([], []))
-                rows.append(row)
-                texts.append(piece)
-        yield batch, groups
-
-
-def gram_counts(docs: DataFrame) -> DataFrame:
-    """(lang, gram, n) over all texts of ``docs`` (lang, text as bytes)."""
+# Bytes of text split into words at once, words whose names a task remembers, and pairs of
+# words that it counts together.
+BLOCK_BYTES, KNOWN_WORDS, HELD_PAIRS = 1 << 20, 1 << 20, 1 << 21
+
+_SPACE = re.compile(rb"[ \t\n\r\x0b\f]")
+
+
+class _Names(dict):
+    """64-bit names of a language's words; the empty word stands before and after each text."""
+
+    def __init__(self, lang: str):
+        import xxhash
+
+        self.seed, self.digest = xxhash.xxh64_intdigest(lang), xxhash.xxh64_intdigest
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        self[word] = name = self.digest(word, self.seed)
+        return name
+
+    def of(self, text: bytes) -> np.ndarray:
+        """Names of the text's words between two empty ones; nothing for a text without words."""
+        parts, at = [], 0
+        while at < len(text):
+            space = _SPACE.search(text, at + BLOCK_BYTES)
+            end = space.start() if space else len(text)
+            words = text[at:end].split()
+            parts.append(np.fromiter(map(self.__getitem__, words), np.uint64, len(words)))
+            at = end
+        edge = np.array([self[b""]], np.uint64)
+        return np.concatenate([edge, *parts, edge]) if any(map(len, parts)) else edge[:0]
+
+
+def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Names of pairs of words."""
+    name = (first * np.uint64(3) ^ second) * np.uint64(0x9E3779B97F4A7C15)
+    return (name ^ name >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def _signed(names: np.ndarray) -> pa.Array:
+    return pa.array(names.astype(np.uint64).view(np.int64))
+
+
+def pair_counts(docs: DataFrame) -> DataFrame:
+    """(lang, first, second, pair, n) over all texts of ``docs`` (lang, text as bytes)."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names: dict[str, _Names] = {}
+        held: dict[str, list[np.ndarray]] = {}
+        size = 0
+
+        def sums() -> Iterator[pa.RecordBatch]:
+            for lang, texts in held.items():
+                first, second = np.concatenate([t[:-1] for t in texts]), np.concatenate([t[1:] for t in texts])
+                pair, at, n = np.unique(_pairs(first, second), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(at), pa.string()), _signed(first[at]), _signed(second[at]), _signed(pair), pa.array(n.astype(np.int64))],
+                    ["lang", "first", "second", "pair", "n"])
+            held.clear()
+
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                if lang not in names:
+                    names[lang] = _Names(lang)
+                held.setdefault(lang, []).append(names[lang].of(text.as_py() or b""))
+                size += len(held[lang][-1])
+                if size > HELD_PAIRS:
+                    yield from sums()
+                    size = 0
+        yield from sums()
+
+    found = docs.mapInArrow(counted, "lang string, first bigint, second bigint, pair bigint, n bigint")
+    return found.groupBy("lang", "first", "second", "pair").agg(F.sum("n").alias("n"))
+
+
+def _discounts(counts: DataFrame, n: str) -> DataFrame:
+    """(lang, off): what is taken from counts of one, two and more."""
+    few = counts.groupBy("lang").agg(*[F.count(F.when(F.col(n) == i, 1)).alias(f"n{i}") for i in (1, 2, 3, 4)])
+    y = F.when(F.col("n1") > 0, F.col("n1") / (F.col("n1") + 2 * F.col("n2"))).otherwise(0.5)
+
+    def off(i: int) -> Column:
+        exact = F.when(F.col(f"n{i}") > 0, i - (i + 1) * y * F.col(f"n{i + 1}") / F.col(f"n{i}")).otherwise(i - 1 + y)
+        return F.greatest(F.lit(0.05), F.least(F.lit(i - 0.05), exact))
+
+    return few.select("lang", F.array(off(1), off(2), off(3)).alias("off"))
+
+
+def _off(n: str) -> Column:
+    return F.get("off", F.least(F.col(n), F.lit(3)).cast("int") - 1)
+
+
+def model(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Weights (gram, weight, held) of words and pairs, and (lang, unknown), the logarithm of
+    an unknown word's probability.
+
+    A text's log probability is ``unknown`` for each of its words and its end, plus the
+    weights of all its words, its end and its pairs. ``held`` is how often the text counted
+    for the model holds the n-gram."""
+    # A word's probability by itself follows from the number of different words before it.
+    words = saved(pairs.groupBy("lang", F.col("second").alias("word")).agg(F.count("*").alias("before"), F.sum("n").alias("held")), "words")
+    words = words.join(F.broadcast(_discounts(words, "before")), "lang")
+    whole = words.groupBy("lang").agg(F.sum("before").alias("all"), (F.sum(_off("before")) / F.sum("before") / (F.count("*") + 1)).alias("rest"))
+    words = words.join(F.broadcast(whole), "lang").withColumn("alone", (F.col("before") - _off("before")) / F.col("all") + F.col("rest"))
+    # The part of the words after it that goes to those not seen there.
+    pairs = pairs.join(F.broadcast(_discounts(pairs, "n")), "lang")
+    spared = pairs.groupBy(F.col("first").alias("word")).agg(F.sum("n").alias("after"), (F.sum(_off("n")) / F.sum("n")).alias("spared"))
+    words = saved(words.join(spared, "word").select("word", "held", "rest", "alone", "after", "spared"), "word-model")
+    follows = pairs.select("first", "second", "pair", "n", _off("n").alias("less"))
+    follows = follows.join(words.select(F.col("word").alias("first"), "after", "spared"), "first")
+    follows = follows.join(words.select(F.col("word").alias("second"), "alone"), "second")
+    backed = F.col("spared") * F.col("alone")
+    grams = words.select(F.col("word").alias("gram"), F.log(F.col("alone") / F.col("rest") * F.col("spared")).alias("weight"), "held").unionByName(
+        follows.select(F.col("pair").alias("gram"), F.log((F.col("n") - F.col("less")) / F.col("after") / backed + 1).alias("weight"), F.col("n").alias("held")))
+    return saved(grams, "weights"), saved(whole.select("lang", F.log("rest").alias("unknown")), "unknown-words")
+
+
+def text_grams(texts: DataFrame) -> DataFrame:
+    """(key, trusted, gram, n): how often each text of ``texts`` (key, trusted, lang, text as
+    bytes) holds its words and pairs of words."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, totals = byte_classes(), {}
-        for _, groups in _by_language(batches, 0, 1):
-            for lang, (_, texts) in groups.items():
-                if lang not in totals:
-                    totals[lang] = np.zeros(SYMBOLS**3, np.int64)
-                np.add.at(totals[lang], _grams(texts, classes)[0], 1)
-        for lang, counts in totals.items():
-            seen = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(seen), pa.string()), pa.array(seen.astype(np.int32)), pa.array(counts[seen].astype(np.int64))],
-                ["lang", "gram", "n"])
-
-    return docs.mapInArrow(counted, "lang string, gram int, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-
-
-def _discounted(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Modified Kneser-Ney: ``counts`` (context, symbol) less the discounts for counts of
-    one, two and more, whose mass goes to ``lower``, the probabilities of the shorter context."""
-    n1, n2, n3, n4 = (int((counts == i).sum()) for i in (1, 2, 3, 4))
-    y = n1 / (n1 + 2 * n2) if n1 else 0.5
-    off = [1 - 2 * y * n2 / n1 if n1 else y, 2 - 3 * y * n3 / n2 if n2 else y, 3 - 4 * y * n4 / n3 if n3 else y]
-    discount = np.choose(np.minimum(counts, 3).astype(np.int8), [0.0, *np.clip(off, 0.05, [0.95, 1.95, 2.95])])
-    total = counts.sum(-1, keepdims=True)
-    spared = discount.sum(-1, keepdims=True)
-    share = np.divide(counts - discount, total, where=total > 0, out=np.zeros(counts.shape))
-    return share + np.divide(spared, total, where=total > 0, out=np.ones(total.shape)) * lower
-
-
-def log_probabilities(counts: np.ndarray) -> np.ndarray:
-    """Natural logarithms of P(third | first, second) from counts[first, second, third]."""
-    seen = counts > 0
-    pairs = seen.sum(0)  # different symbols before each pair
-    singles = (pairs > 0).sum(0)  # and before each symbol
-    one = _discounted(singles[None], np.full((1, SYMBOLS), 1 / SYMBOLS))
-    two = _discounted(pairs, one)
-    return np.log(_discounted(counts, two[None]))
-
-
-def language_models(counts: DataFrame) -> DataFrame:
-    """(lang, model): each language's table of log probabilities as 32-bit floats. A group
-    has at most 128**3 rows."""
-
-    def modelled(rows: pd.DataFrame) -> pd.DataFrame:
-        table = np.zeros(SYMBOLS**3, np.int64)
-        table[rows["gram"]] = rows["n"]
-        model = log_probabilities(table.reshape(SYMBOLS, SYMBOLS, SYMBOLS)).astype("<f4").tobytes()
-        return pd.DataFrame({"lang": rows["lang"].iloc[:1], "model": [model]})
-
-    return counts.groupBy("lang").applyInPandas(modelled, "lang string, model binary")
-
-
-def scores(docs: DataFrame, models: dict[str, bytes]) -> DataFrame:
-    """(doc_id, lang, symbols, loss) for ``docs`` (doc_id, lang, text as bytes): the number of
-    symbols predicted and their summed negative log probability."""
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, tables = byte_classes(), {k: np.frombuffer(v, "<f4") for k, v in models.items()}
-        for batch, groups in _by_language(batches, 1, 2):
-            symbols, loss = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
-            for lang, (rows, texts) in groups.items():
-                codes, starts = _grams(texts, classes)
-                np.add.at(symbols, rows, np.diff([*starts, len(codes)]))
-                np.subtract.at(loss, rows, np.add.reduceat(tables[lang][codes], starts, dtype=np.float64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(symbols), pa.array(loss)], ["doc_id", "lang", "symbols", "loss"])
-
-    return docs.mapInArrow(scored, "doc_id bigint, lang string, symbols bigint, loss double")
+        names: dict[str, _Names] = {}
+        for batch in batches:
+            found = []
+            for lang, text in zip(batch.column(2).to_pylist(), batch.column(3), strict=True):
+                if lang not in names:
+                    names[lang] = _Names(lang)
+                words = names[lang].of(text.as_py() or b"")
+                found.append(np.unique(np.concatenate([words[1:], _pairs(words[:-1], words[1:])]), return_counts=True))
+            if found:
+                rows = pa.array(np.repeat(np.arange(len(found)), [len(g) for g, _ in found]))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(rows), batch.column(1).take(rows), _signed(np.concatenate([g for g, _ in found])),
+                     pa.array(np.concatenate([n for _, n in found]).astype(np.int32))], ["key", "trusted", "gram", "n"])
+
+    return texts.mapInArrow(counted, "key bigint, trusted boolean, gram bigint, n int")
 
 
 def judge(
-    docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995, margin: float = 1.05, prior: float = 200.0,
+    docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995, margin: float = 1.05, prior: float = 30.0,
     id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
 ) -> DataFrame:
     """One row per row of ``docs``: doc_id, lang, perplexity, threshold, kept.
 
     Each language's model is counted from all documents whose id is in ``trusted_ids``
     (doc_id). A document is kept unless its perplexity exceeds ``margin`` times the
-    ``quantile`` of the trusted documents' in its language. Perplexity is per symbol;
-    ``prior`` symbols of average trusted text are counted in, so that a few unusual words
-    do not condemn a short text. Null and empty texts thus get the average and are kept.
+    ``quantile`` of the trusted documents' in its language. For a trusted document, n-grams
+    that no other one holds count as unseen, so that it is measured like any other text.
+    Perplexity is per word; ``prior`` words of average trusted text are counted in, so that
+    a few unusual words do not condemn a short text. Null and empty texts thus get the
+    average and are kept.
 
     A null language is a language of its own. Documents in a language without trusted text
     are kept, with null perplexity and threshold. Repeated rows are judged alike.
     """
+    ids = broadcast_if_small(trusted_ids.select(F.col("doc_id").cast("bigint")).distinct().withColumn("marked", F.lit(True)), TRUSTED_BROADCAST_BYTES)
     rows = docs.select(
         F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang"),
-        F.col(text_col).cast("binary").alias("text"))
-    ids = broadcast_if_small(trusted_ids.select(F.col("doc_id").cast("bigint")).distinct(), TRUSTED_BROADCAST_BYTES)
-    counts = gram_counts(rows.join(ids, "doc_id", "left_semi").select("lang", "text"))
-    models = saved(language_models(saved(counts, "gram-counts")), "language-models")
-    known = sorted(r.lang for r in models.select("lang").collect())
-    measured = [
-        saved(scores(rows.where(F.col("lang").isin(some)), {
-            r.lang: bytes(r.model) for r in models.where(F.col("lang").isin(some)).collect()}), "losses")
-        for some in (known[i:i + LANGUAGES_AT_ONCE] for i in range(0, len(known), LANGUAGES_AT_ONCE))
-    ]
-    others = rows.where(~F.col("lang").isin(known)).select(
-        "doc_id", "lang", F.lit(None).cast("bigint").alias("symbols"), F.lit(None).cast("double").alias("loss"))
-    for part in measured:
-        others = others.unionByName(part)
-    trusted = others.join(ids, "doc_id", "left_semi").where("symbols is not null")
-    average = trusted.groupBy("lang").agg((F.sum("loss") / F.sum("symbols")).alias("average"))
-    perplexity = F.exp((F.col("loss") + F.lit(prior) * F.col("average")) / (F.col("symbols") + F.lit(prior)))
+        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
+    ).join(ids, "doc_id", "left").withColumn("trusted", F.col("marked").isNotNull())
+    # Scores belong to a document and its text, so that repeated ids and rows do no harm.
+    rows = rows.withColumn("key", F.xxhash64("doc_id", "lang", "text"))
+    words = F.size(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != ""))
+    sizes = saved(rows.select("key", "doc_id", "lang", "trusted", (words + (words > 0).cast("int")).alias("words")), "text-sizes")
+    texts = rows.select("key", "trusted", "lang", F.col("text").cast("binary").alias("text"))
+    weights, unknown = model(saved(pair_counts(texts.where("trusted").select("lang", "text")), "pair-counts"))
+    own = F.col("trusted") & (F.col("n") >= F.col("held"))
+    gains = text_grams(texts).join(weights, "gram").groupBy("key").agg(F.sum(F.when(own, 0.0).otherwise(F.col("n") * F.col("weight"))).alias("gain"))
+    copies = sizes.groupBy("key").agg(F.count("*").alias("copies"))
+    gains = saved(gains, "gains").join(copies, "key").select("key", (F.col("gain") / F.col("copies")).alias("gain"))
+    loss = -(F.col("words") * F.col("unknown") + F.coalesce("gain", F.lit(0.0)))
+    scored = saved(sizes.join(gains, "key", "left").join(F.broadcast(unknown), "lang", "left").select(
+        "doc_id", "lang", "trusted", "words", loss.alias("loss")), "losses")
+    trusted = scored.where("trusted")
+    average = trusted.groupBy("lang").agg((F.sum("loss") / F.sum("words")).alias("average"))
+    perplexity = F.exp((F.col("loss") + F.lit(prior) * F.col("average")) / (F.col("words") + F.lit(prior)))
     limits = trusted.join(average, "lang").groupBy("lang").agg(
         F.first("average").alias("average"),
         (F.percentile_approx(perplexity, F.lit(quantile), F.lit(10_000)) * margin).alias("threshold"))
-    return others.join(F.broadcast(limits), "lang", "left").select(
+    return scored.join(F.broadcast(limits), "lang", "left").select(
         "doc_id", "lang", perplexity.alias("perplexity"), "threshold",
         F.coalesce(perplexity <= F.col("threshold"), F.lit(True)).alias("kept"))

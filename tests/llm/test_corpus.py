@@ -161,9 +161,36 @@ def test_quality_rejects_odd_text_and_keeps_clean(spark):
     assert rejected == set(range(120, 130))  # the clean half without labels was held out
 
 
-def test_language_model_sums_to_one():
-    counts = np.random.default_rng(2).poisson(0.01, (quality.SYMBOLS,) * 3)
-    assert np.allclose(np.exp(quality.log_probabilities(counts)).sum(-1), 1)
+def test_quality_rejects_well_spelt_words_in_odd_order(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(60)]
+    clean = []
+    for _ in range(120):  # each word is followed by one of three
+        at, text = rng.randrange(60), []
+        for _ in range(150):
+            text.append(words[at])
+            at = (at * 7 + rng.choice((1, 5, 11))) % 60
+        clean.append(" ".join(text))
+    shuffled = [" ".join(rng.sample(t.split(), 150)) for t in clean[:10]]
+    df = spark.createDataFrame([(i, t, "en") for i, t in enumerate(clean + shuffled)], "doc_id long, text string, lang string")
+    found = quality.judge(df, spark.range(60).withColumnRenamed("id", "doc_id")).collect()
+    assert {r.doc_id for r in found if not r.kept} == set(range(120, 130))
+
+
+def test_language_model_sums_to_one(spark):
+    df = spark.createDataFrame([("en", t.encode()) for t in ("a b a c", "b a b", "c c a", "a b", "d")], "lang string, text binary")
+    pairs = quality.pair_counts(df)
+    weights, unknown = quality.model(pairs)
+    weight, unknown = {r.gram: r.weight for r in weights.collect()}, unknown.first().unknown
+    less, counts = quality._discounts(pairs, "n").first().off, pairs.collect()
+    spared = {}
+    for word in {r.first for r in counts}:
+        n = [r.n for r in counts if r.first == word]
+        spared[word] = sum(less[min(x, 3) - 1] for x in n) / sum(n)
+    followed = {(r.first, r.second): weight[r.pair] for r in counts}
+    for before, part in spared.items():
+        known = [np.exp(unknown + weight[w] + followed.get((before, w), 0.0)) * part / spared[w] for w in spared]
+        assert sum(known) + np.exp(unknown) * part == pytest.approx(1)
 
 
 def test_mixing_meets_targets(spark, docs, rows):
