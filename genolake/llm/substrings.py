@@ -10,7 +10,8 @@ bytes, a 64-bit hash built by prefix doubling; names of different batches can be
 Text is sampled first, so that only what may repeat is indexed. Every string of ``length``
 bytes has an anchor: the place in it whose next bytes hash lowest. Equal strings have equal
 anchors, so strings that have one anchor are kept together as a segment, and segments meet
-in the task to which the bytes after the anchor lead.
+in the task to which the bytes after the anchor lead. Where these bytes stand in very many
+different segments, the names of the segments' strings are dealt over all tasks instead.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from genolake.operators.sizing import broadcast_if_small
 BLOCK_BYTES, PLACE_BITS = 1 << 18, 20
 # Starts of strings in one batch of the index, and starts after which a finished index is dropped.
 BATCH_STARTS, INDEX_STARTS = 1 << 16, 1 << 19
+# Starts in different segments with the same bytes after the anchor that one task compares.
+MIDDLE_STARTS = 1 << 17
 # Bytes up to which lists of segments or spans are broadcast to the texts.
 SPAN_BROADCAST_BYTES = 48 << 20
 
@@ -193,6 +196,38 @@ def _compared(length: int):
     return run
 
 
+def _repeated_names(contents: DataFrame, length: int) -> DataFrame:
+    """What ``_compared`` finds in ``contents`` (gram, segment, data), by counting each name
+    wherever it stands. No task holds more than one segment's names at a time."""
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [names(data.as_py(), length) for data in batch.column(2)]
+            if found:
+                rows = pa.array(np.repeat(np.arange(len(found)), [len(n) for n in found]))
+                places = np.concatenate([np.arange(len(n)) for n in found])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(places), pa.array(np.concatenate(found).view(np.int64))],
+                    ["gram", "segment", "place", "name"])
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for gram, segment, places in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+                flags = np.zeros(max(places) + 1, bool)
+                flags[places] = True
+                rows += [(gram, segment, int(a), int(b)) for a, b in zip(*_runs(flags), strict=True)]
+            columns = zip(*rows, strict=True) if rows else ([], [], [], [])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["gram", "segment", "first", "last"])
+
+    places = saved(contents.mapInArrow(named, "gram bigint, segment bigint, place bigint, name bigint"), "names")
+    # A segment may have been sent twice, so places are compared and not counted.
+    one = F.xxhash64("segment", "place")
+    repeated = places.groupBy("name").agg(F.min(one).alias("low"), F.max(one).alias("high")).where("low <> high").select("name")
+    found = places.join(repeated, "name", "left_semi").groupBy("gram", "segment").agg(F.collect_set("place").alias("places"))
+    return found.mapInArrow(joined, "gram bigint, segment bigint, first bigint, last bigint")
+
+
 def _listed(rows: DataFrame, *columns: str) -> DataFrame:
     """(k1, k2, listed): the rows of each text as one string, numbers and rows apart by spaces."""
     one = F.concat_ws(" ", *[F.col(c).cast("string") for c in columns])
@@ -212,8 +247,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     # Equal segments count once from here on, however many there are.
     kinds = saved(segments.groupBy("gram", "segment").agg(
         F.count("*").alias("n"), F.min(F.struct("k1", "k2", "start")).alias("one"), F.first("starts").alias("starts")), "segment-kinds")
-    several = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram")
-    asked = _listed(kinds.join(several, "gram", "left_semi").select("one.*", "starts", "gram", "segment"), "start", "starts", "gram", "segment")
+    several = saved(kinds.groupBy("gram").agg(F.count("*").alias("kinds"), F.sum("starts").alias("starts")).where("kinds > 1"), "middles")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()  # of equal texts in a task one is enough
@@ -229,11 +263,17 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()), strict=True)], ["gram", "segment", "data"])
 
-    sent = texts.join(broadcast_if_small(asked, SPAN_BROADCAST_BYTES), ["k1", "k2"])
-    sent = sent.select(F.concat_ws(" ", F.col("k1").cast("string"), F.col("k2").cast("string")), "text", "listed")
-    sent = sent.mapInArrow(cut, "gram bigint, segment bigint, data binary")
-    sent = sent.repartition("gram").sortWithinPartitions("gram", "segment")
+    def contents(grams: DataFrame) -> DataFrame:
+        asked = _listed(kinds.join(grams, "gram", "left_semi").select("one.*", "starts", "gram", "segment"), "start", "starts", "gram", "segment")
+        sent = texts.join(broadcast_if_small(asked, SPAN_BROADCAST_BYTES), ["k1", "k2"])
+        sent = sent.select(F.concat_ws(" ", F.col("k1").cast("string"), F.col("k2").cast("string")), "text", "listed")
+        return sent.mapInArrow(cut, "gram bigint, segment bigint, data binary")
+
+    few, many = several.where(F.col("starts") <= MIDDLE_STARTS), several.where(F.col("starts") > MIDDLE_STARTS)
+    sent = contents(few).repartition("gram").sortWithinPartitions("gram", "segment")
     partly = saved(sent.mapInArrow(_once(_compared(length)), "gram bigint, segment bigint, first bigint, last bigint"), "repeats")
+    if not many.isEmpty():
+        partly = partly.unionByName(saved(_repeated_names(contents(many), length), "repeats"))
     wholly = kinds.where("n > 1").select("gram", "segment", F.lit(0).cast("bigint").alias("first"), (F.col("starts") - 1).alias("last"))
     single = partly.join(kinds.where("n = 1").select("gram", "segment"), ["gram", "segment"], "left_semi")
     covered = segments.join(wholly.unionByName(single), ["gram", "segment"]).select(

@@ -119,7 +119,9 @@ def test_packing(docs, rows):
     assert len(sequences) <= -(-sum(r.length for r in found) // 64) + 1
 
 
-def test_repeated_passages(docs, rows):
+@pytest.mark.parametrize("most", [substrings.MIDDLE_STARTS, 100, 0])
+def test_repeated_passages(docs, rows, monkeypatch, most):
+    monkeypatch.setattr(substrings, "MIDDLE_STARTS", most)
     data, length = [(r[1] or "").encode() for r in rows], 60
     seen = {}
     for t in data:
