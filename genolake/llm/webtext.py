@@ -30,11 +30,15 @@ GROUP_TOKENS = 6
 
 # Elements that never hold article text.
 ASIDE_TAGS = frozenset("aside button dialog footer form head header iframe menu nav noscript select svg template".split())
-# Words in class, id or role of elements around an article.
+# Words in class, id or role of elements around an article. They are only a hint: pages are
+# also styled by them ("no-sidebar"), so the host's wrapper may show that such an element
+# belongs to the article.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
     "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split())
+# Elements that hold the article whatever their class says.
+WHOLE_TAGS = frozenset("article body html main".split())
 # Elements inside a line of text; all others end a block.
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -53,7 +57,8 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 
 
 def _events(page: str) -> Iterator[tuple[str, str, bool]]:
-    """(region path, text or tag, is text) of a page; text under no article is left out."""
+    """(region path, text or tag, is text) of a page without its ASIDE_TAGS. Elements marked
+    by ASIDE_WORDS have a ``!`` and these words after their name in the path."""
     stack: list[tuple[str, str, bool]] = []  # tag, path, aside
     for found in _TOKEN.finditer(page):
         close, tag, attributes = (found[2], found[3], found[4]) if found[3] else (found[5], found[6], found[7])
@@ -73,20 +78,28 @@ def _events(page: str) -> Iterator[tuple[str, str, bool]]:
                     break
         else:
             words = {w for m in _NAMES.findall(attributes) for w in re.split(r"[^a-z0-9]+", "".join(m).lower())}
-            marked = tag in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(words)
-            if tag not in VOID_TAGS and (tag in REGION_TAGS or marked):
-                stack.append((tag, f"{path}/{tag}", aside or marked))
+            marked = "" if tag in WHOLE_TAGS else "+".join(sorted(ASIDE_WORDS & words))
+            if tag not in VOID_TAGS and (tag in REGION_TAGS or marked or tag == "h1" and "!" in path):
+                stack.append((tag, f"{path}/{tag}{marked and '!' + marked}", aside or tag in ASIDE_TAGS))
                 path, aside = stack[-1][1], stack[-1][2]
         if not aside and tag not in INLINE_TAGS:
             yield path, f"{close}{tag}", False
 
 
-def blocks(page: str) -> list[tuple[str, str]]:
-    """(region path, text) of the blocks outside of menus, adverts and the like, in page order."""
+def _marked(path: str) -> list[str]:
+    """Paths of the marked elements around and at ``path``, the outermost first."""
+    return [path[:at.end()] for at in re.finditer(r"![^/]*", path)]
+
+
+def blocks(page: str, parts: frozenset[str] | None = None) -> list[tuple[str, str]]:
+    """(region path, text) of the blocks outside of menus and the like, in page order. Marked
+    elements are left out unless their paths are in ``parts``; without it all are taken."""
     out: list[tuple[str, str]] = []
     held: list[str] = []
     at = ""
     for path, value, is_text in _events(page):
+        if parts is not None and "!" in path and not parts.issuperset(_marked(path)):
+            continue
         if held and (not is_text or path != at):
             out.append((at, " ".join(entities.unescape("".join(held)).split())))
             held = []
@@ -130,11 +143,35 @@ def aligned(wrapper: list[list], other: list[list]) -> list[list]:
     return _folded(merged)
 
 
+def article_parts(wrapper: list[list]) -> frozenset[str]:
+    """Paths of marked elements that hold the article or a part of it: those with the main
+    heading inside an ``article`` or ``main`` element and, on hosts where no such element
+    stands outside of marked ones, those with one or with most of the text."""
+    sizes: dict[str, int] = {}
+    for name, _, _, size in wrapper:
+        for path in {*_marked(name[:-1]), ""}:
+            sizes[path] = sizes.get(path, 0) + size
+    paths = {t[0][:-1] for t in wrapper}
+    whole = re.compile(r"/(article|main)(/|$)")
+    clear = any(whole.search(p.split("!")[0]) for p in paths)
+
+    def holds(part: str) -> bool:
+        below = [p[len(part):] for p in paths if f"{p}/".startswith(f"{part}/")]
+        if clear:
+            return bool(whole.search(part)) and any("/h1" in p for p in below)
+        return any(whole.search(p) for p in below) or 2 * sizes[part] > sizes[""]
+
+    return frozenset(p for p in sizes if p and holds(p))
+
+
 def main_region(wrapper: list[list]) -> str:
     """Path of the region that holds the article: an ``article`` or ``main`` element if the
     wrapper has one with text, else the region with the most text."""
     sizes: dict[str, int] = {}
+    held = article_parts(wrapper)
     for name, _, _, size in wrapper:
+        if not held.issuperset(_marked(name[:-1])):
+            continue
         sizes[name[:-1]] = sizes.get(name[:-1], 0) + size
     for tag in ("article", "main"):
         named = {p[:p.index(f"/{tag}") + len(tag) + 1] for p in sizes if f"/{tag}" in p}
@@ -151,13 +188,14 @@ def _wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             new = page_wrapper(value.as_py() or "") if raw else json.loads(value.as_py())
             found[name] = aligned(found[name], new) if name in found else new
-    rows = [(name, json.dumps(tokens), main_region(tokens)) for name, tokens in found.items()]
+    rows = [(name, json.dumps(tokens), " ".join([main_region(tokens), *sorted(article_parts(tokens))])) for name, tokens in found.items()]
     columns = zip(*rows, strict=True) if rows else ([], [], [])
     yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], ["host", "wrapper", "region"])
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, wrapper, region) from pages (host, html). Each input partition aligns its own
+    """(host, wrapper, region) from pages (host, html); marked elements that belong to the
+    article follow the region's path after spaces. Each input partition aligns its own
     pages first, so a host with very many pages sends one wrapper per partition."""
     schema = "host string, wrapper string, region string"
     local = pages.select("host", "html").mapInArrow(_wrappers, schema)
@@ -165,8 +203,10 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def region_text(page: str, region: str) -> str:
-    """Text of a page's blocks in ``region``, or of all its blocks if the region has none."""
-    found = blocks(page)
+    """Text of a page's blocks in ``region``, or of all its blocks if the region has none.
+    Paths of marked elements that belong to the article may follow the region's after spaces."""
+    region, *held = region.split(" ")
+    found = blocks(page, frozenset(held))
     inside = [text for path, text in found if path == region or path.startswith(region + "/")]
     return " ".join(inside or [text for _, text in found])
 

@@ -247,6 +247,16 @@ def test_page_text(spark):
     assert found == {1: "A & b one two three four", 2: "A & b one two three five", 3: "", 4: "", 5: "a < b"}
 
 
+def test_page_text_in_elements_with_telling_classes(spark):
+    made = [
+        (1, "http://a.b/1", "<body class='no-sidebar'><article class='post comments-open'><div class='article-header'><h1>Head</h1></div>"
+         "<p>one<div class='share'>tell friends</div></article><div class='comments'><article>me too</article></div></body>"),
+        (2, "http://c.d/1", "<div class='page no-sidebar'><p>a long text of the page<div class='ad'>buy</div></div><p>x"),
+    ]
+    found = {r.page_id: r.text for r in webtext.extract(spark.createDataFrame(made, "page_id long, url string, html string")).collect()}
+    assert found == {1: "Head one", 2: "a long text of the page"}
+
+
 def test_empty_tables(spark, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
