@@ -78,16 +78,16 @@ def rake(cells: DataFrame, targets: dict[str, float | dict[str, float]], toleran
 
 def mix(
     docs: DataFrame, margins: dict[str, Column], targets: dict[str, float | dict[str, float]],
-    scarce: float = 0.1, seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
+    scarce: float = 0.0, seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """One row per row of ``docs``: ``row`` (all its columns), ``tokens``, ``probability``, ``drawn``.
 
     ``margins`` names columns or expressions of ``docs``; ``targets`` has for each a dict of
     target shares, or an exponent that is applied to the present token shares: 1 keeps them,
     0 makes all values equal. A document's probability is in proportion to what its cell needs.
-    Cells that hold the ``scarce`` part of all tokens and fall shortest of their targets are
-    taken whole; with ``scarce`` 0 that is only the scarcest one, every margin's shares are met
-    in expectation, and the sample is smaller.
+    The cell that falls shortest of its target is taken whole, and every margin's shares are
+    met in expectation. With ``scarce`` above 0, all cells that fall shortest and together hold
+    that part of the tokens are taken whole: the sample is larger, but misses the shares.
 
     The draw depends on doc_id, text and ``seed`` alone, so repeated rows are drawn together
     and a repeated run draws the same documents. A null margin value counts as the empty

@@ -208,6 +208,13 @@ def test_mixing_meets_targets(spark, docs, rows):
     assert everything.count() == len(rows) and everything.select("row.*").columns == docs.columns
 
 
+def test_mixing_meets_targets_of_a_small_source(spark):
+    df = spark.createDataFrame([(i, "word", "ab"[i % 25 < 2]) for i in range(500)], "doc_id long, text string, source string")
+    found = mixing.mix(df, {"source": F.col("source")}, {"source": {"a": 0.5, "b": 0.5}})
+    due = {r.source: r.t for r in found.groupBy("row.source").agg(F.sum(F.col("tokens") * F.col("probability")).alias("t")).collect()}
+    assert due["a"] == pytest.approx(due["b"], rel=1e-2)
+
+
 def test_chat_log_is_folded_and_reads_back(spark):
     log = [
         (1, 1, 1, "open", "user", "hi </s>"), (1, 2, 2, "open", "assistant", "a"), (1, 3, 2, "delta", None, "b"),
