@@ -56,9 +56,10 @@ def segments(path_col: Column) -> Column:
 def templates(paths: DataFrame, most_children: int = 50, alike: float = 1.0) -> DataFrame:
     """``paths`` (host, segments, n, good, bad) with ``template``, from the root downwards.
 
-    A segment becomes a wildcard when its parent has more than ``most_children`` different
-    ones, or when its share of bad addresses is within ``alike`` standard errors of its
-    siblings' together. Branches without labelled addresses are never merged by that test.
+    A labelled segment becomes a wildcard when its share of bad addresses is within ``alike``
+    standard errors of its siblings' together, however many there are. One without labels
+    does when it names a page and its parent has more than ``most_children`` different
+    segments. Sections without labels stay apart, so that no other section's labels reach them.
     """
     tree = saved(paths.withColumn("template", F.col("segments")), "paths")
     for depth in range(DEPTH):
@@ -67,7 +68,7 @@ def templates(paths: DataFrame, most_children: int = 50, alike: float = 1.0) ->
             break
         prefix = F.slice("template", 1, depth) if depth else F.array().cast("array<string>")
         branches = deeper.groupBy("host", prefix.alias("above"), F.col("template")[depth].alias("segment")).agg(
-            F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+            F.sum("good").alias("good"), F.sum("bad").alias("bad"), (F.max(F.size("template")) > depth + 1).alias("section"))
         parents = branches.groupBy("host", "above").agg(
             F.count("*").alias("children"), F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))
         own, rest = F.col("good") + F.col("bad"), F.col("all_good") + F.col("all_bad") - F.col("good") - F.col("bad")
@@ -75,7 +76,7 @@ def templates(paths: DataFrame, most_children: int = 50, alike: float = 1.0) ->
         gap = F.abs(F.col("bad") / own - (F.col("all_bad") - F.col("bad")) / rest)
         same = (own > 0) & (rest > 0) & (gap <= F.lit(alike) * F.sqrt(pooled * (1 - pooled) * (1 / own + 1 / rest)))
         wild = branches.join(parents, ["host", "above"]).where(
-            (F.col("children") > most_children) | F.coalesce(same, F.lit(False))
+            ((F.col("children") > most_children) & (own == 0) & ~F.col("section")) | F.coalesce(same, F.lit(False))
         ).select("host", "above", "segment", F.lit(True).alias("wild"))
         after = F.slice("template", depth + 2, DEPTH)
         tree = saved(

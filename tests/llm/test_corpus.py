@@ -246,6 +246,15 @@ def test_url_templates_learn_from_labels(spark):
     assert all((r.verdict == "block") == (r.page_id % 2 == 1) for r in found)
 
 
+@pytest.mark.parametrize("others", [0, 30])
+def test_url_sections_keep_their_own_labels(spark, others):
+    made = [(i, f"http://h.com/s{i % 60}x/{i}") for i in range(240)]
+    marked = [("h.com", f"/s7x/{i}", False) for i in range(9)] + [("h.com", f"/s{10 + k}x/{i}", True) for k in range(others) for i in range(9)]
+    labels = spark.createDataFrame(marked, "host string, path string, good boolean")
+    found = urls.judge(spark.createDataFrame(made, "page_id long, url string"), [("x.y", "/", "block")], labels).collect()
+    assert {r.page_id % 60 for r in found if r.verdict == "block"} == {7}
+
+
 def test_page_text(spark):
     page = ("<html><head><title>t</title></head><body><nav><a>menu</a></nav><div class='cookie notice'>ok?</div><article><h1>A &amp; b</h1>"
             "<p>one <b>t</b>wo\n three<p>four<div class=comments>me too</div></article><footer>f</footer><script>'<p>'</script>")
