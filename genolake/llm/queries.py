@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genolake import storage
-from genolake.llm import exact, mixing, packing, quality, simhash, substrings, topk, urls, webtext
+from genolake.llm import exact, mixing, packing, phrases, quality, resampling, simhash, substrings, topk, urls, webtext
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +90,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     more than once are cut out, with a digest of the rest."""
     left = substrings.without_repeats(read_table(spark, folder, "documents"), length=400)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn by how much they use the words of
+    the benchmark."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def distinct_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is left once runs of 13 words that an earlier document has
+    are cut out, with a digest of the rest."""
+    left = phrases.without_earlier_phrases(read_table(spark, folder, "documents"), words=13)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
