@@ -33,8 +33,9 @@ from genolake.operators import selection as sel
 from genolake.operators import transfer as tr
 from genolake.operators.payloads import OK, decompress
 from genolake.plans.build import refresh_catalog
+from genolake.plans.merge import merge_changes, read_inventory, save_inventory
 from genolake.plans.status import status_report as run_status_report
-from genolake.plans.sync import SyncStopped, apply_changes
+from genolake.plans.sync import SyncStopped
 from genolake.plans.sync import sync_collection as run_sync
 from genolake.sinks.fasta_tree import export_with_index
 from genolake.sinks.manifest import read_manifest, write_manifest
@@ -471,7 +472,7 @@ def sink_by_species(spark: SparkSession, root: str) -> DataFrame:
 def export_fasta_tree(spark: SparkSession, root: str) -> DataFrame:
     """Export the stored genomes as a folder tree of named FASTA files."""
     payloads, store = _stored(spark, _Inputs(spark, root))
-    return export_with_index(payloads, storage.join(store, "export")).select("rel_path", "accession", "size_bytes")
+    return export_with_index(payloads, storage.join(store, "export")).select("rel_path", "accession", "size_bytes", "stored_path")
 
 
 def route_incoming(spark: SparkSession, root: str) -> DataFrame:
@@ -516,9 +517,9 @@ def retention_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _sync(spark: SparkSession, t: _Inputs, store: str, run_id: str, stop_after: str | None = None):
-    catalog = refresh_catalog(spark, t.raw(), t.taxonomy(), store)
+    refresh_catalog(spark, t.raw(), t.taxonomy(), store)
     return run_sync(
-        spark, store, catalog, t.held(), t.objects(), run_id, t.selection(), stop_after=stop_after
+        spark, store, None, t.held(), t.objects(), run_id, t.selection(), stop_after=stop_after
     )
 
 
@@ -544,9 +545,9 @@ def default_update_run(spark: SparkSession, root: str) -> DataFrame:
     """Refresh the catalog, report status, then sync; summarised in one row."""
     t = _Inputs(spark, root)
     store = _workspace(spark, "update")
-    catalog = refresh_catalog(spark, t.raw(), t.taxonomy(), store)
+    refresh_catalog(spark, t.raw(), t.taxonomy(), store)
     before = run_status_report(spark, store, t.held(), t.selection(), refresh=False).first()
-    changes = run_sync(spark, store, catalog, t.held(), t.objects(), "update", t.selection())
+    changes = run_sync(spark, store, None, t.held(), t.objects(), "update", t.selection())
     counts = changes.agg(
         *[
             F.count_if(F.col("action") == a).cast("bigint").alias(f"n_{a}")
@@ -571,9 +572,10 @@ def default_update_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_inventory_changes(spark: SparkSession, root: str) -> DataFrame:
-    """The held genome files after a sync, with the source of each entry."""
+    """The saved inventory of held genome files after the changes of a sync are merged into it."""
     t = _Inputs(spark, root)
     store = _workspace(spark, "sync")
-    changes = _sync(spark, t, store, "first")
-    return apply_changes(inv.accession_files(t.held()), changes)
+    save_inventory(spark, inv.accession_files(t.held()), store)
+    merge_changes(spark, _sync(spark, t, store, "first"), store)
+    return read_inventory(spark, store)
 

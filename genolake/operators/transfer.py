@@ -1,16 +1,9 @@
 """Remote locations, the transfer manifest, fetching and routing of arrived files.
 
 Every join that decides *which* objects to take runs on keys and metadata (``rel_path``,
-sizes); the content column is only read by the one join that takes the chosen objects.
-There the request list, keys only, is measured first: up to ``REQUEST_BROADCAST_BYTES``
-it is broadcast and the object table streams past it, so genome bytes never move.  A
-larger list is left to the planner's sort-merge join, where the runtime Bloom filter
-built from the request keys drops unrequested objects before the exchange, so only the
-requested bytes are shuffled.  For request lists that large, a remote source laid out
-as a folder is better read with ``sources.fetch_from_directory``, which opens exactly
-the requested files on executors.  The gzip audit never moves content: it checks the
-objects in the scan, either behind the same broadcast or for every genome-named object
-with only a flag per path joined afterwards.
+sizes).  The content is then read where it lies (``operators.located``): whatever the length
+of the request list, no exchange carries genome bytes.  A remote source may also be a folder
+of files; then exactly the candidate files of the requested genomes are opened, on executors.
 """
 
 from __future__ import annotations
@@ -19,14 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genolake.functions import accession_from_tokens, file_name_of
+from genolake.operators.located import KEY_BYTES, at_rest
 from genolake.operators.payloads import gzip_ok
-from genolake.operators.sizing import broadcast_if_small, measured_bytes
+from genolake.sources.remote import fetch_from_directory
 
 DEFAULT_PREFIX = "ftp://ftp.seqarchive.example/genomes/all/"
 # Genome file candidates, in the order they are tried.
 GENOME_EXTS = (".fna.gz", ".fasta.gz")
 
-FETCHED, MISSING = "fetched", "missing"
+FETCHED, MISSING, UNREADABLE = "fetched", "missing", "unreadable"
 NO_PATH, FOREIGN_PATH = "no_path", "foreign_path"
 ROUTED, NO_SPECIES, UNKNOWN = "routed", "no_species", "unknown_accession"
 
@@ -109,28 +103,15 @@ def candidates(new: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     )
 
 
-# Request lists measured at or below this many bytes are broadcast to the object scan.
-REQUEST_BROADCAST_BYTES = 256 << 20
-def _take_content(
-    requests: DataFrame, objects: DataFrame, broadcast_bytes: int | None = REQUEST_BROADCAST_BYTES
-) -> DataFrame:
-    """Object rows for the requested paths.
-
-    The request list is broadcast when it measures at most ``broadcast_bytes``; the object
-    table is then scanned once and its content never shuffled.  Otherwise the planner
-    chooses the join.  Callers pass a checkpointed list, so that measuring it does not run
-    its plan again.
-    """
-    side = broadcast_if_small(requests, broadcast_bytes)
-    return objects.select("rel_path", "size_bytes", "content").join(side, "rel_path", "inner")
+_OBJECT = ["rel_path", "size_bytes", "content"]
 
 
 def fetch_manifest(
-    manifest: DataFrame, objects: DataFrame, broadcast_bytes: int | None = REQUEST_BROADCAST_BYTES
+    manifest: DataFrame, objects: DataFrame, key_bytes: int = KEY_BYTES
 ) -> DataFrame:
     """Exactly the objects named in the manifest, one status row per manifest row."""
     manifest = manifest.select("accession", "rel_path").checkpoint(eager=True)
-    found = _take_content(manifest, objects, broadcast_bytes).select(
+    found = at_rest(objects, manifest, "rel_path", _OBJECT, key_bytes).select(
         "accession", "rel_path", F.lit(FETCHED).alias("status"), "size_bytes", "content"
     )
     missing = manifest.join(objects.select("rel_path"), "rel_path", "left_anti").select(
@@ -168,7 +149,7 @@ def fetch_with_fallback(
     objects: DataFrame,
     prefix: str = DEFAULT_PREFIX,
     keep=(),
-    broadcast_bytes: int | None = REQUEST_BROADCAST_BYTES,
+    key_bytes: int = KEY_BYTES,
 ) -> DataFrame:
     """Fetch each new genome, trying ``.fna.gz`` first and ``.fasta.gz`` if it does not
     exist: ``(accession, ext_used, attempts, rel_path, content, status)``.
@@ -184,7 +165,7 @@ def fetch_with_fallback(
     # and the missing rows all read it.
     chosen = chosen.checkpoint(eager=True)
     picked = chosen.where(F.col("rel_path").isNotNull())
-    found = _take_content(picked, objects, broadcast_bytes).select(
+    found = at_rest(objects, picked, "rel_path", _OBJECT, key_bytes).select(
         *keep,
         "accession",
         "ext_used",
@@ -205,6 +186,23 @@ def fetch_with_fallback(
     return found.unionByName(missing)
 
 
+def fetch_from_folder(new: DataFrame, root: str, prefix: str = DEFAULT_PREFIX, keep=(), retry_wait: float = 2.0) -> DataFrame:
+    """``fetch_with_fallback`` from a folder of files laid out as the remote source.
+
+    A file that can't be read, also after ``retry_wait`` seconds, makes its genome
+    ``unreadable``; the others go on.  Only candidate files are opened."""
+    located = with_location(new, prefix).where("valid")
+    tried = F.array(*[F.concat("directory", F.lit("/"), "stem", F.lit("_genomic" + ext)) for ext in GENOME_EXTS])
+    fetched = fetch_from_directory(located.select("accession", *keep, tried.alias("candidates")), root, retry_wait=retry_wait)
+    ext = F.lit(None).cast("string")
+    for known in GENOME_EXTS:
+        ext = F.when(F.endswith("rel_path", F.lit(known)), known).otherwise(ext)
+    return fetched.select(
+        *keep, "accession", ext.alias("ext_used"), "attempts", "rel_path", "content",
+        F.when(F.col("status") == "error", UNREADABLE).otherwise(F.col("status")).alias("status"),
+    )
+
+
 def route_incoming(objects: DataFrame, catalog: DataFrame) -> DataFrame:
     """Arrived files (names ending in ``gz``) assigned to species directories by the
     accession in their names; unknown accessions and species-less rows are rejected."""
@@ -231,32 +229,17 @@ def route_incoming(objects: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def genome_object_verdicts(objects: DataFrame) -> DataFrame:
-    """``(rel_path, gzip_ok)`` for every object named like a genome file candidate.
-
-    The check runs where the objects are read, so only a path and a flag per object
-    leave the scan; the content is never shuffled.
-    """
-    candidate_name = None
-    for ext in GENOME_EXTS:
-        ends = F.col("rel_path").endswith("_genomic" + ext)
-        candidate_name = ends if candidate_name is None else candidate_name | ends
-    return objects.where(candidate_name).select("rel_path", gzip_ok("content").alias("gzip_ok"))
-
-
 def remote_problems(
     catalog: DataFrame,
     objects: DataFrame,
     prefix: str = DEFAULT_PREFIX,
-    broadcast_bytes: int | None = REQUEST_BROADCAST_BYTES,
+    key_bytes: int = KEY_BYTES,
 ) -> DataFrame:
     """Catalog assemblies whose genome cannot be obtained, first problem found:
     ``bad_location``, ``no_object`` or ``corrupt`` (first existing candidate is not
     complete gzip data).
 
-    The chosen objects are checked in the object scan either way: when their keys
-    measure at most ``broadcast_bytes`` they are broadcast and only matching objects are
-    checked; otherwise every genome-named object is checked and the verdicts are joined.
+    The chosen objects are checked where they are read; only a flag of each leaves the scan.
     """
     genomes = catalog.select("accession", "scientific_name", "ftp_path")
     bad = with_location(genomes, prefix).where(~F.col("valid")).select(
@@ -265,14 +248,8 @@ def remote_problems(
     chosen = choose_candidates(candidates(genomes, prefix), objects).checkpoint(eager=True)
     absent = chosen.where(F.col("rel_path").isNull()).select("accession")
     picked = chosen.where(F.col("rel_path").isNotNull()).select("accession", "rel_path")
-    if broadcast_bytes and measured_bytes(picked) <= broadcast_bytes:
-        verdicts = (
-            objects.select("rel_path", "content")
-            .join(F.broadcast(picked), "rel_path", "inner")
-            .select("accession", gzip_ok("content").alias("gzip_ok"))
-        )
-    else:
-        verdicts = picked.join(genome_object_verdicts(objects), "rel_path", "inner")
+    chosen_content = at_rest(objects, picked, "rel_path", ["rel_path", "content"], key_bytes)
+    verdicts = chosen_content.select("accession", gzip_ok("content").alias("gzip_ok"))
     checked = verdicts.where(~F.col("gzip_ok")).select("accession")
     names = genomes.select("accession", "scientific_name")
     return bad.unionByName(

@@ -7,6 +7,11 @@ same ``run_id`` finishes without repeating or losing work: payloads already stor
 skipped, and an unfinished write is never read because it never committed.  Writing a
 stage's result also cuts the lineage, so the fetch is not repeated by later stages.
 
+A run begins by recording which saved catalog it works with. Snapshots are never changed, so a
+run that is resumed after a refresh still finishes with its own catalog; the next run takes up
+the refreshed one. Leftovers of a stopped write are removed when the run goes on, as far as the
+same process made them; others are never read.
+
 Stages, in order:
 
 1. ``assessment``  catalog against held genomes (current, new, old)
@@ -31,7 +36,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genolake import storage
+from genolake import schemas, storage
 from genolake.functions import accession_base
 from genolake.operators import inventory as inv
 from genolake.operators import reconcile as rec
@@ -41,12 +46,16 @@ from genolake.operators.rename import canonical_names, rename_clashes, rename_pl
 from genolake.sinks.manifest import write_manifest
 from genolake.sinks.payloads import (
     PAYLOAD_PARQUET,
+    payload_root,
     spread_for_store,
     store_payloads,
     stored_accessions,
 )
 from genolake.sinks.tables import write_snapshot
+from genolake.sources.catalog import newest_catalog
 
+# File of a run that names the saved catalog it works with.
+_POINTER = "snapshot.txt"
 STAGES = ("assessment", "manifest", "fetched", "stored", "changes", "listing")
 ADDED, FAILED, REMOVED, RENAMED, SKIPPED = "added", "failed", "removed", "renamed", "rename_skipped"
 
@@ -66,6 +75,32 @@ class _Run:
     def done(self, stage: str) -> str | None:
         return storage.latest_committed(storage.join(self.root, stage))
 
+    def remove_leftovers(self) -> None:
+        """Remove what a stopped write of this run left unfinished."""
+        tables = [storage.join(self.root, stage) for stage in storage.list_dirs(self.root)]
+        found = [storage.join(table, name) for table in tables for name in storage.list_dirs(table)]
+        payloads = payload_root(self.store_root)
+        found += [storage.join(payloads, name) for name in storage.list_dirs(payloads) if name.startswith(f"batch={self.run_id}-")]
+        for location in found:
+            if not storage.is_committed(location):
+                storage.remove_made(location)
+
+    def catalog(self, given: DataFrame | None) -> DataFrame:
+        """The catalog this run began with: the newest saved one, or a copy of the one given."""
+        snapshot = self.done("catalog")
+        if snapshot is None and given is not None:
+            snapshot = write_snapshot(given, storage.join(self.root, "catalog"))
+        if snapshot is None:
+            newest = newest_catalog(self.store_root)
+            snapshot = storage.made(storage.join(self.root, "catalog", storage.new_version()))
+            storage.make_dirs(snapshot)
+            storage.write_text(storage.join(snapshot, _POINTER), newest)
+            storage.write_text(storage.join(snapshot, storage.SUCCESS_MARKER), "")
+        pointer = storage.join(snapshot, _POINTER)
+        if storage.exists(pointer):
+            snapshot = storage.read_text(pointer)
+        return self.spark.read.schema(schemas.CATALOG if given is None else given.schema).parquet(snapshot)
+
     def table(self, stage: str, build: Callable[[], DataFrame], **options) -> DataFrame:
         snapshot = self.done(stage)
         if snapshot is None:
@@ -80,9 +115,7 @@ class _Run:
 
 def _failed(new: DataFrame, fetched: DataFrame, stored: DataFrame | None, prefix: str) -> DataFrame:
     rejected = tr.rejected_locations(new, prefix).select("accession", F.col("reason").alias("detail"))
-    missing = fetched.where(F.col("status") == tr.MISSING).select(
-        "accession", F.lit(tr.MISSING).alias("detail")
-    )
+    missing = fetched.where(F.col("status") != tr.FETCHED).select("accession", F.col("status").alias("detail"))
     arrived = fetched.where(F.col("status") == tr.FETCHED).select("accession")
     if stored is not None:
         arrived = arrived.join(stored.select("accession"), "accession", "left_anti")
@@ -104,7 +137,7 @@ def plan_changes(
     """Every change of a sync: ``(accession, action, path, detail)``.
 
     ``added`` (path ``<species>/<canonical name>``) for new genomes now stored; ``failed``
-    (detail ``no_path``, ``foreign_path``, ``missing`` or ``corrupt``) for the others;
+    (detail ``no_path``, ``foreign_path``, ``missing``, ``unreadable`` or ``corrupt``) for the others;
     ``removed`` (detail the reason) for pruned files; ``renamed`` (detail the new path) or
     ``rename_skipped`` (detail the clash kind) for held files not removed.  A superseded
     genome counts as replaced when its catalog version is held or was just added.
@@ -172,7 +205,7 @@ def apply_changes(files: DataFrame, changes: DataFrame) -> DataFrame:
     """Held genome files after a sync: ``(accession, path, source)``.
 
     ``removed`` drops a path, ``renamed`` replaces a path by the detail, ``added``
-    inserts a path; everything else is ``kept``.  The source of a row depends only on the
+    inserts a path; everything else is ``kept``, or keeps the source it has.  The source of a row depends only on the
     changes, so applying the same changes twice gives the same table.
     """
     drops = changes.where(F.col("action").isin(REMOVED, RENAMED)).select("path")
@@ -182,10 +215,10 @@ def apply_changes(files: DataFrame, changes: DataFrame) -> DataFrame:
         changes.where(F.col("action") == ADDED).select("accession", "path", F.lit("added").alias("source"))
     ).dropDuplicates(["accession", "path"])
     kept = (
-        files.select("accession", "path")
+        files.select("accession", "path", F.col("source") if "source" in files.columns else F.lit("kept").alias("source"))
         .join(drops, "path", "left_anti")
         .join(inserts.select("accession", "path"), ["accession", "path"], "left_anti")
-        .withColumn("source", F.lit("kept"))
+        .select("accession", "path", "source")
     )
     return kept.unionByName(inserts)
 
@@ -228,6 +261,20 @@ def next_listing(
     return kept.unionByName(added)
 
 
+def with_times(held: DataFrame) -> DataFrame:
+    """``held`` with a ``modified_at`` column, empty where the listing has none."""
+    if "modified_at" in held.columns:
+        return held
+    return held.withColumn("modified_at", F.lit(None).cast("timestamp_ntz"))
+
+
+def root_of(held: DataFrame) -> str | None:
+    """The folder that holds the species folders of a listing: the shortest path above a
+    genome's folder, which sorts before all that lie deeper."""
+    genomes = inv.genome_files(held)
+    return genomes.agg(F.min(F.regexp_replace("path", "/[^/]+/[^/]+$", "")).alias("root")).first().root
+
+
 def read_listing(spark: SparkSession, store_root: str) -> DataFrame | None:
     """The newest published listing of held files, or None before the first sync."""
     snapshot = storage.latest_committed(storage.join(store_root, "listing"))
@@ -237,9 +284,9 @@ def read_listing(spark: SparkSession, store_root: str) -> DataFrame | None:
 def sync_collection(
     spark: SparkSession,
     store_root: str,
-    catalog: DataFrame,
+    catalog: DataFrame | None,
     held: DataFrame,
-    objects: DataFrame,
+    remote: DataFrame | str,
     run_id: str,
     selection: DataFrame | None = None,
     prefix: str = tr.DEFAULT_PREFIX,
@@ -250,12 +297,17 @@ def sync_collection(
 ) -> DataFrame:
     """Run (or resume) sync ``run_id`` and return its change table.
 
-    ``catalog`` is the saved enriched catalog, ``held`` the listing of held files and
-    ``objects`` the remote object table.  ``prune`` is ``safe`` (withdrawn genomes, and
-    superseded ones whose replacement is held) or ``all`` (every old genome).  The new
-    listing is published under ``<store_root>/listing`` as the last step.
+    ``catalog`` is an enriched catalog, or None for the newest one saved under
+    ``store_root``; a resumed run keeps the one it began with.  ``held`` is the listing of
+    held files and ``remote`` the remote object table or the folder that holds the remote
+    files.  ``prune`` is ``safe`` (withdrawn genomes, and superseded ones whose replacement
+    is held) or ``all`` (every old genome).  Added genomes are listed below
+    ``collection_root``, by default the folder in which the held species folders lie.  The
+    new listing is published under ``<store_root>/listing`` as the last step.
     """
     run = _Run(spark, store_root, run_id, stop_after)
+    run.remove_leftovers()
+    catalog, held = run.catalog(catalog), with_times(held)
     assessment = run.table(
         "assessment", lambda: rec.assess(catalog, inv.inventory_by_accession(held), selection)
     )
@@ -276,7 +328,9 @@ def sync_collection(
         already = stored_accessions(spark, store_root)
         if already is not None:
             requests = requests.join(already, "accession", "left_anti")
-        return tr.fetch_with_fallback(requests, objects, prefix, keep=("scientific_name", "name"))
+        if isinstance(remote, str):
+            return tr.fetch_from_folder(requests, remote, prefix, keep=("scientific_name", "name"))
+        return tr.fetch_with_fallback(requests, remote, prefix, keep=("scientific_name", "name"))
 
     fetched = run.table("fetched", fetch, **PAYLOAD_PARQUET)
 
@@ -292,7 +346,7 @@ def sync_collection(
         "changes", lambda: plan_changes(catalog, held, assessment, fetched, stored, prefix, prune)
     )
     if run.done("listing") is None:
-        listing = next_listing(held, changes, stored, collection_root)
+        listing = next_listing(held, changes, stored, collection_root or root_of(held))
         published = write_snapshot(listing, storage.join(store_root, "listing"))
         write_snapshot(
             spark.createDataFrame([(published,)], "listing string"), storage.join(run.root, "listing")

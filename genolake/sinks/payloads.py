@@ -1,7 +1,8 @@
 """The payload store: unpacked genomes as Parquet, partitioned by species.
 
 Each store call appends one batch folder; readers take only committed batches, so a
-stopped write is never half visible.  Accessions already stored are skipped, which
+stopped write is never half visible.  Compaction and repair replace single species
+(``replace_species``); the files of all others stay as they are.  Accessions already stored are skipped, which
 makes a repeated or resumed store a no-op for them.
 
 File layout.  A species-partitioned write makes one file per species and task, so rows
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genolake import storage
+from genolake.sinks import parts
 
 # Parquet options for tables holding whole genomes: row groups of about 64 MiB, with the
 # size checked every few records rather than after the first hundred, so that a reader's
@@ -36,27 +38,21 @@ _STORED = (
 )
 
 
-def _batches(store_root: str) -> list[str]:
-    root = storage.join(store_root, "payloads")
-    return [
-        storage.join(root, name)
-        for name in storage.list_dirs(root)
-        if name.startswith("batch=") and storage.is_committed(storage.join(root, name))
-    ]
+def payload_root(store_root: str) -> str:
+    return storage.join(store_root, "payloads")
 
 
 def read_payloads(spark: SparkSession, store_root: str, extra: tuple[str, ...] = ()) -> DataFrame | None:
     """All committed payload rows, or None when nothing is stored yet.  ``extra`` names
     text columns that were stored beside the usual ones."""
-    batches = _batches(store_root)
-    if not batches:
-        return None
-    return (
-        spark.read.schema(", ".join([_STORED, *[f"{name} string" for name in extra]]))
-        .option("basePath", storage.join(store_root, "payloads"))
-        .parquet(*batches)
-        .select(*PAYLOAD_COLUMNS, *extra)
-    )
+    schema = ", ".join([_STORED, *[f"{name} string" for name in extra]])
+    stored = parts.read_parts(spark, payload_root(store_root), schema)
+    return None if stored is None else stored.select(*PAYLOAD_COLUMNS, *extra)
+
+
+def replace_species(store_root: str, species: list[str | None], rows: DataFrame) -> None:
+    """Replace what the store holds of ``species`` by ``rows`` (payload columns)."""
+    parts.replace_parts(payload_root(store_root), "scientific_name", species, rows, **PAYLOAD_PARQUET)
 
 
 def spread_for_store(payloads: DataFrame) -> DataFrame:
@@ -88,25 +84,13 @@ def store_payloads(
     keys before fetching passes False, so no genome bytes meet the stored keys in a join.
     ``extra`` names further text columns to store.
     """
-    root = storage.join(store_root, "payloads")
-    done = [
-        name
-        for name in storage.list_dirs(root)
-        if name.startswith(f"batch={batch}-") and storage.is_committed(storage.join(root, name))
-    ]
-    if not done:
+    root = payload_root(store_root)
+    if not any(name.startswith(f"batch={batch}-") for name in parts.batches(root)):
         stored = stored_accessions(spark, store_root) if skip_stored else None
         fresh = rows.select(*PAYLOAD_COLUMNS, *extra)
         if stored is not None:
             fresh = fresh.join(stored, "accession", "left_anti")
-        location = storage.join(root, f"batch={batch}-{storage.new_version()}")
-        (
-            fresh.sortWithinPartitions("scientific_name")
-            .write.mode("errorifexists")
-            .options(**PAYLOAD_PARQUET)
-            .partitionBy("scientific_name")
-            .parquet(location)
-        )
+        parts.write_batch(fresh, root, batch, "scientific_name", **PAYLOAD_PARQUET)
     return read_payloads(spark, store_root, extra)
 
 

@@ -52,7 +52,7 @@ def write_snapshot(df: DataFrame, table_root: str, fmt: str = "parquet", **optio
     The previous snapshot is replaced for readers, which take the newest committed
     folder; until the new write commits they still see the old one.
     """
-    location = storage.join(table_root, storage.new_version())
+    location = storage.made(storage.join(table_root, storage.new_version()))
     writer = df.write.mode("errorifexists").format(fmt)
     for key, value in options.items():
         writer = writer.option(key, value)

@@ -91,9 +91,14 @@ def read_catalog_tsv(spark: SparkSession, path: str, markers=NULL_MARKERS) -> Da
     return catalog_from_table(typed, markers)
 
 
-def read_saved_catalog(spark: SparkSession, store_root: str) -> DataFrame:
-    """The newest committed enriched catalog saved under ``store_root``; fails if none."""
+def newest_catalog(store_root: str) -> str:
+    """Location of the newest enriched catalog saved under ``store_root``; fails if none."""
     snapshot = storage.latest_committed(storage.join(store_root, "catalog"))
     if snapshot is None:
         raise FileNotFoundError(f"no saved catalog under {store_root}: refresh the catalog first")
-    return spark.read.schema(schemas.CATALOG).parquet(snapshot)
+    return snapshot
+
+
+def read_saved_catalog(spark: SparkSession, store_root: str) -> DataFrame:
+    """The newest committed enriched catalog saved under ``store_root``; fails if none."""
+    return spark.read.schema(schemas.CATALOG).parquet(newest_catalog(store_root))

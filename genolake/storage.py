@@ -13,6 +13,8 @@ from pyarrow import fs as pafs
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+# Folders that this process made, each under a name no one else uses.
+_made: set[str] = set()
 
 
 def resolve(location: str) -> tuple[pafs.FileSystem, str]:
@@ -61,6 +63,28 @@ def write_text(location: str, text: str) -> None:
         out.write(text.encode("utf-8"))
 
 
+def read_text(location: str) -> str:
+    fs, path = resolve(location)
+    with fs.open_input_stream(path, compression=None) as source:
+        return source.read().decode("utf-8")
+
+
+def made(location: str) -> str:
+    """Note that this process makes the fresh folder ``location``, and return it."""
+    _made.add(location)
+    return location
+
+
+def remove_made(location: str) -> bool:
+    """Remove a folder if it lies in one that this process made; others are left alone."""
+    parts = location.split("/")
+    if not any("/".join(parts[:n]) in _made for n in range(1, len(parts) + 1)) or not exists(location):
+        return False
+    fs, path = resolve(location)
+    fs.delete_dir(path)
+    return True
+
+
 def new_version() -> str:
     """Sortable, unique name for a new snapshot folder."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
@@ -97,4 +121,4 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
-    return join(shared_dir(spark), "genolake", f"{purpose}-{new_version()}")
+    return made(join(shared_dir(spark), "genolake", f"{purpose}-{new_version()}"))

@@ -4,6 +4,8 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from genolake import jobs
 
 
@@ -39,14 +41,18 @@ def test_species_names_meet_the_catalog_without_a_species_shuffle(spark, data_di
     assert "BroadcastHashJoin [species_taxid" in plan
 
 
-def test_small_request_lists_are_broadcast_to_the_object_scan(spark, data_dir):
-    """A request list measured under the limit is broadcast, so the object table is
-    scanned in place; without the broadcast the fetched rows are the same."""
+def test_genome_bytes_cross_no_exchange_however_long_the_request_list(spark, data_dir, scratch):
+    """The object table is read in place, in one pass for few requests and file by file for
+    many; no exchange below the fetched rows carries content."""
+    import re
+
     from genolake.operators import transfer as tr
+    from genolake.operators.sizing import measured_bytes
 
     folder = os.path.join(data_dir, "sf0.001")
     new = jobs.new_genomes(spark, folder)
-    objects = spark.read.parquet(os.path.join(folder, "remote_objects.parquet"))
+    spark.read.parquet(os.path.join(folder, "remote_objects.parquet")).repartition(5).write.parquet(os.path.join(scratch, "objects"))
+    objects = spark.read.parquet(os.path.join(scratch, "objects"))
 
     def fetched(df):
         return sorted(
@@ -54,16 +60,21 @@ def test_small_request_lists_are_broadcast_to_the_object_scan(spark, data_dir):
             for r in df.collect()
         )
 
-    broadcast = tr.fetch_with_fallback(new, objects)
-    planned = tr.fetch_with_fallback(new, objects, broadcast_bytes=None)
-    assert fetched(broadcast) == fetched(planned)
-    plan = plan_of(broadcast)
-    assert "BroadcastHashJoin [rel_path" in plan
-    assert "Exchange hashpartitioning(rel_path" not in plan.split("BroadcastHashJoin [rel_path")[1].split("BroadcastExchange")[0]
+    whole = tr.fetch_with_fallback(new, objects)
+    expected = fetched(whole)
+    requests = new.select("accession").withColumn("path", F.lit("x" * 60))
+    for limit in (measured_bytes(requests) // 3, measured_bytes(requests) // 20):
+        grouped = tr.fetch_with_fallback(new, objects, key_bytes=limit)
+        assert fetched(grouped) == expected
+        plan = plan_of(grouped)
+        assert plan.count("BroadcastHashJoin [rel_path") > 1 and "SortMergeJoin" not in plan
+        for exchange in re.findall(r"Exchange (?:hash|range|RoundRobin)partitioning.*", plan):
+            assert "content" not in exchange
+        assert "Exchange hashpartitioning(rel_path" not in plan
 
 
 def test_measured_bytes_counts_text_and_fixed_columns(spark):
-    from genolake.operators.transfer import measured_bytes
+    from genolake.operators.sizing import measured_bytes
 
     df = spark.createDataFrame([("ab", 1), ("", 2), (None, None)], "k string, n bigint")
     assert measured_bytes(df) == 3 * 48 + 2 + 3 * 8

@@ -134,7 +134,7 @@ def test_folder_walk_streams_bounded_batches(scratch):
     """A folder with many files is emitted in batches of the given size, none lost."""
     import pyarrow as pa
 
-    from genolake.sources.inventory import _walk_directories
+    from genolake.sources.inventory import _list_folders
 
     root = os.path.join(scratch, "genbank")
     hot = os.path.join(root, "Hot_species")
@@ -142,8 +142,8 @@ def test_folder_walk_streams_bounded_batches(scratch):
     for i in range(7):
         with open(os.path.join(hot, f"GCA_{i:09d}.1.fasta"), "wb") as f:
             f.write(b">x\n")
-    directories = pa.RecordBatch.from_pydict({"directory": [hot]})
-    batches = list(_walk_directories(root, batch_rows=2)([directories]))
+    folders = pa.RecordBatch.from_pydict({"folder": ["Hot_species"]})
+    batches = list(_list_folders(root, batch_rows=2)([folders]))
     assert [b.num_rows for b in batches] == [2, 2, 2, 1]
     names = sorted(n for b in batches for n in b.column("file_name").to_pylist())
     assert names == [f"GCA_{i:09d}.1.fasta" for i in range(7)]

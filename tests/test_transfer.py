@@ -144,30 +144,6 @@ def test_manifest_shards(spark, scratch, max_lines):
     assert got.select("rel_path").distinct().count() == got.count() == 4500
 
 
-def test_remote_audit_agrees_with_and_without_broadcast(spark, data_dir):
-    """The audit checks gzip data in the object scan behind a broadcast of the chosen
-    keys, or for every genome-named object when the keys are too large to broadcast;
-    both give the same problems."""
-    from genolake.operators.catalog import enriched_catalog
-    from genolake.operators.transfer import remote_problems
-    from genolake.sources.catalog import catalog_from_table
-    from genolake.sources.taxonomy import taxonomy_from_table
-
-    folder = os.path.join(data_dir, "sf0.001")
-
-    def table(name):
-        return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
-
-    catalog = enriched_catalog(
-        catalog_from_table(table("assemblies")), taxonomy_from_table(table("taxon_names"))
-    )
-    objects = table("remote_objects")
-    broadcast = sorted(tuple(r) for r in remote_problems(catalog, objects).collect())
-    scanned = sorted(tuple(r) for r in remote_problems(catalog, objects, broadcast_bytes=None).collect())
-    assert broadcast == scanned
-    assert {r[2] for r in broadcast} == {"bad_location", "no_object", "corrupt"}
-
-
 def test_decompress_carries_columns_of_any_type(spark):
     import datetime
 
