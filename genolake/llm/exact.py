@@ -206,7 +206,8 @@ def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") ->
     """``docs`` without the rows whose identifier is in ``dropped`` (doc_id). Rows without an
     identifier stay."""
     ids = dropped.select(F.col("doc_id").alias("dropped_id")).where("dropped_id is not null").distinct()
-    return docs.join(broadcast_if_small(ids, ID_BROADCAST_BYTES), docs[id_col] == F.col("dropped_id"), "left_anti")
+    same = F.col(f"row.`{id_col}`") == F.col("gone.dropped_id")
+    return docs.alias("row").join(broadcast_if_small(ids, ID_BROADCAST_BYTES).alias("gone"), same, "left_anti")
 
 
 def first_of_equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

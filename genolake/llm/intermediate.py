@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
 from genolake import storage
@@ -52,6 +51,4 @@ def saved(df: DataFrame, purpose: str, batch_rows: int = BATCH_ROWS) -> DataFram
 def discard(*tables: DataFrame) -> None:
     """Remove tables that ``saved`` wrote, once all that was built from them is written."""
     for table in tables:
-        files, path = storage.resolve(table._saved_path)
-        if files.get_file_info(path).type == pafs.FileType.Directory:
-            files.delete_dir(path)
+        storage.remove_made(table._saved_path)

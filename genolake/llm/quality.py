@@ -4,7 +4,8 @@ An interpolated Kneser-Ney model with modified discounts predicts each word from
 before it. Words and pairs of words are counted over all trusted text and stay in tables
 dealt by n-gram, so the model grows with its text. It is kept in back-off form: every n-gram
 has one weight, and a text's log probability is the sum of the weights of the n-grams it
-holds. Texts are therefore scored by one join of their own counted n-grams with the weights.
+holds. The commonest n-grams are added up where the text is read; a fixed number of weights is
+sent there. The others are scored by one join of the texts' counted n-grams with the weights.
 Documents whose perplexity is high for their language are rejected.
 """
 
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genolake.llm.intermediate import saved
+from genolake.llm.intermediate import discard, saved
 from genolake.operators.sizing import broadcast_if_small
 
 # Bytes up to which the ids of trusted documents are broadcast.
@@ -27,6 +28,10 @@ TRUSTED_BROADCAST_BYTES = 64 << 20
 # words that it counts together.
 BLOCK_BYTES, KNOWN_WORDS, HELD_PAIRS = 1 << 20, 1 << 20, 1 << 21
 
+# Weights that are sent to the texts, and bits of a filter that tells most n-grams that the
+# model lacks. Both sizes are fixed: a larger model sends more n-grams to the join.
+COMMON_GRAMS, FILTER_BITS = 1 << 19, 1 << 26
+
 _SPACE = re.compile(rb"[ \t\n\r\x0b\f]")
 
 
@@ -123,7 +128,9 @@ def model(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     weights of all its words, its end and its pairs. ``held`` is how often the text counted
     for the model holds the n-gram."""
     # A word's probability by itself follows from the number of different words before it.
+    tables = []
     words = saved(pairs.groupBy("lang", F.col("second").alias("word")).agg(F.count("*").alias("before"), F.sum("n").alias("held")), "words")
+    tables.append(words)
     words = words.join(F.broadcast(_discounts(words, "before")), "lang")
     whole = words.groupBy("lang").agg(F.sum("before").alias("all"), (F.sum(_off("before")) / F.sum("before") / (F.count("*") + 1)).alias("rest"))
     words = words.join(F.broadcast(whole), "lang").withColumn("alone", (F.col("before") - _off("before")) / F.col("all") + F.col("rest"))
@@ -131,35 +138,79 @@ def model(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     pairs = pairs.join(F.broadcast(_discounts(pairs, "n")), "lang")
     spared = pairs.groupBy(F.col("first").alias("word")).agg(F.sum("n").alias("after"), (F.sum(_off("n")) / F.sum("n")).alias("spared"))
     words = saved(words.join(spared, "word").select("word", "held", "rest", "alone", "after", "spared"), "word-model")
+    tables.append(words)
     follows = pairs.select("first", "second", "pair", "n", _off("n").alias("less"))
     follows = follows.join(words.select(F.col("word").alias("first"), "after", "spared"), "first")
     follows = follows.join(words.select(F.col("word").alias("second"), "alone"), "second")
     backed = F.col("spared") * F.col("alone")
     grams = words.select(F.col("word").alias("gram"), F.log(F.col("alone") / F.col("rest") * F.col("spared")).alias("weight"), "held").unionByName(
         follows.select(F.col("pair").alias("gram"), F.log((F.col("n") - F.col("less")) / F.col("after") / backed + 1).alias("weight"), F.col("n").alias("held")))
-    return saved(grams, "weights"), saved(whole.select("lang", F.log("rest").alias("unknown")), "unknown-words")
-
-
-def text_grams(texts: DataFrame) -> DataFrame:
-    """(key, trusted, gram, n): how often each text of ``texts`` (key, trusted, lang, text as
-    bytes) holds its words and pairs of words."""
+    found = saved(grams, "weights"), saved(whole.select("lang", F.log("rest").alias("unknown")), "unknown-words")
+    discard(*tables)
+    return found
+
+
+class CommonGrams:
+    """The weights of the commonest n-grams, and a filter of all n-grams of a model."""
+
+    def __init__(self, weights: DataFrame):
+        # Counts are binned by their logarithm, so that few bins reach the driver.
+        bins = weights.groupBy(F.floor(F.log2("held") * 8).alias("bin")).count().collect()
+        least, room = None, COMMON_GRAMS
+        for size, n in sorted(map(tuple, bins), reverse=True):
+            if n > room:
+                break
+            least, room = size, room - n
+        common = weights.where(F.floor(F.log2("held") * 8) >= F.lit(least)).select("gram", "weight", "held").toArrow()
+        order = np.argsort(common["gram"].to_numpy())
+        self.grams, self.weights, self.held = (common[c].to_numpy()[order] for c in ("gram", "weight", "held"))
+        place = F.pmod("gram", F.lit(FILTER_BITS))
+        met = weights.groupBy(F.floor(place / 64).cast("int").alias("word")).agg(
+            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))).alias("bits")).toArrow()
+        self.filter = np.zeros(FILTER_BITS // 64, np.int64)
+        self.filter[met["word"].to_numpy()] = met["bits"].to_numpy()
+
+    def split(self, grams: np.ndarray, n: np.ndarray, trusted: bool) -> tuple[float, np.ndarray]:
+        """Sum of the weights of common ones among ``grams``, and which others the model may hold."""
+        grams = grams.view(np.int64)
+        at = np.minimum(np.searchsorted(self.grams, grams), max(0, len(self.grams) - 1))
+        common = self.grams[at] == grams if len(self.grams) else np.zeros(len(grams), bool)
+        at, often = at[common], n[common]
+        gain = self.weights[at] * often
+        if trusted:
+            gain = gain[often < self.held[at]]
+        place = grams & (64 * len(self.filter) - 1)
+        return float(gain.sum()), ~common & (self.filter[place >> 6] >> (place & 63) & 1 == 1)
+
+
+def text_grams(texts: DataFrame, common) -> DataFrame:
+    """(key, trusted, gram, n, gain) for ``texts`` (key, trusted, lang, text as bytes).
+
+    One row of each text has the ``gain`` from n-grams in ``common`` (a broadcast
+    ``CommonGrams``); the others say how often it holds each n-gram that the model may know."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names: dict[str, _Names] = {}
         for batch in batches:
-            found = []
-            for lang, text in zip(batch.column(2).to_pylist(), batch.column(3), strict=True):
+            keys, trust = batch.column(0).to_numpy(), batch.column(1).to_pylist()
+            rows, grams, counts, gains = [], [], [], []
+            for i, (lang, text) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3), strict=True)):
                 if lang not in names:
                     names[lang] = _Names(lang)
                 words = names[lang].of(text.as_py() or b"")
-                found.append(np.unique(np.concatenate([words[1:], _pairs(words[:-1], words[1:])]), return_counts=True))
-            if found:
-                rows = pa.array(np.repeat(np.arange(len(found)), [len(g) for g, _ in found]))
+                found, n = np.unique(np.concatenate([words[1:], _pairs(words[:-1], words[1:])]), return_counts=True)
+                gain, others = common.value.split(found, n, trust[i])
+                rows.append(np.full(1 + int(others.sum()), i))
+                grams += [keys[i:i + 1], found[others].view(np.int64)]  # the row of the gain goes where its key leads
+                counts += [np.zeros(1, np.int64), n[others]]
+                gains += [np.array([gain]), np.full(len(rows[-1]) - 1, np.nan)]
+            if rows:
+                taken, gain = pa.array(np.concatenate(rows)), np.concatenate(gains)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows), _signed(np.concatenate([g for g, _ in found])),
-                     pa.array(np.concatenate([n for _, n in found]).astype(np.int32))], ["key", "trusted", "gram", "n"])
+                    [batch.column(0).take(taken), batch.column(1).take(taken), pa.array(np.concatenate(grams)),
+                     pa.array(np.concatenate(counts).astype(np.int32)), pa.array(gain, mask=np.isnan(gain))], ["key", "trusted", "gram", "n", "gain"])
 
-    return texts.mapInArrow(counted, "key bigint, trusted boolean, gram bigint, n int")
+    return texts.mapInArrow(counted, "key bigint, trusted boolean, gram bigint, n int, gain double")
 
 
 def judge(
@@ -189,11 +240,17 @@ def judge(
     words = F.size(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != ""))
     sizes = saved(rows.select("key", "doc_id", "lang", "trusted", (words + (words > 0).cast("int")).alias("words")), "text-sizes")
     texts = rows.select("key", "trusted", "lang", F.col("text").cast("binary").alias("text"))
-    weights, unknown = model(saved(pair_counts(texts.where("trusted").select("lang", "text")), "pair-counts"))
-    own = F.col("trusted") & (F.col("n") >= F.col("held"))
-    gains = text_grams(texts).join(weights, "gram").groupBy("key").agg(F.sum(F.when(own, 0.0).otherwise(F.col("n") * F.col("weight"))).alias("gain"))
+    pairs = saved(pair_counts(texts.where("trusted").select("lang", "text")), "pair-counts")
+    weights, unknown = model(pairs)
+    discard(pairs)
+    common = docs.sparkSession.sparkContext.broadcast(CommonGrams(weights))
+    own = F.col("weight").isNull() | F.col("trusted") & (F.col("n") >= F.col("held"))
+    gain = F.coalesce("gain", F.when(own, 0.0).otherwise(F.col("n") * F.col("weight")))
+    gains = text_grams(texts, common).join(weights, "gram", "left").groupBy("key").agg(F.sum(gain).alias("gain"))
     copies = sizes.groupBy("key").agg(F.count("*").alias("copies"))
-    gains = saved(gains, "gains").join(copies, "key").select("key", (F.col("gain") / F.col("copies")).alias("gain"))
+    gains = saved(gains, "gains")
+    discard(weights)
+    gains = gains.join(copies, "key").select("key", (F.col("gain") / F.col("copies")).alias("gain"))
     loss = -(F.col("words") * F.col("unknown") + F.coalesce("gain", F.lit(0.0)))
     scored = saved(sizes.join(gains, "key", "left").join(F.broadcast(unknown), "lang", "left").select(
         "doc_id", "lang", "trusted", "words", loss.alias("loss")), "losses")

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genolake.llm.intermediate import saved
+from genolake.llm.intermediate import discard, saved
 from genolake.operators.sizing import broadcast_if_small
 
 # Bytes of text searched for anchors at once, few enough that their arrays stay in the
@@ -278,7 +278,9 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     single = partly.join(kinds.where("n = 1").select("gram", "segment"), ["gram", "segment"], "left_semi")
     covered = segments.join(wholly.unionByName(single), ["gram", "segment"]).select(
         "k1", "k2", (F.col("start") + F.col("first")).alias("from"), (F.col("start") + F.col("last") + length).alias("to"))
-    return saved(_listed(covered, "from", "to"), "spans")
+    spans = saved(_listed(covered, "from", "to"), "spans")
+    discard(segments, kinds, several)
+    return spans
 
 
 def _once(run):

@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 from genolake.llm.intermediate import saved
 
 # Vectors in one bit-sliced block, and queries that meet it in one task.
-BLOCK_ROWS, QUERY_ROWS = 16_384, 256
-# Largest quantised component; sums over a million of them fit 64 bits.
-LARGEST = 1 << 21
+BLOCK_ROWS, QUERY_ROWS = 16_384, 4096
+# Largest quantised component; greater ones count as this. Sums take as many bits as they need.
+LARGEST = 1 << 61
 
 
 def quantised(vector: Column, scale: float) -> Column:
-    """floor(scale * x) of every component; null unless all are numbers and in range."""
-    whole = F.transform(vector, lambda x: F.floor(F.lit(float(scale)) * x.cast("double")))
-    usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) * scale < LARGEST))
+    """floor(scale * x) of every component; null unless all are finite numbers."""
+    whole = F.transform(vector, lambda x: F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), F.floor(F.lit(float(scale)) * x.cast("double")))))
+    usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < float("inf")))
     return F.when(usable & (F.size(vector) > 0), whole)
 
 
@@ -70,7 +70,7 @@ class BitSlicedBlock:
             out.append(addends[0] if len(addends) else np.zeros_like(self.valid))
             if not columns and carried and not any(x.any() for x in carried):
                 break
-        return out, -int((size * less).sum())
+        return out, -sum(a * b for a, b in zip(size.tolist(), less.tolist(), strict=True))
 
     def best(self, query: int, weights: np.ndarray, k: int) -> list[tuple[int, int]]:
         """(id, score) of the ``k`` highest scores, the query's own row left out; equal
@@ -87,8 +87,10 @@ class BitSlicedBlock:
                 taken, left, open_rows = taken | high, left - n, open_rows & ~bits
         rows = np.concatenate([_set_bits(taken), _set_bits(open_rows)[:left]])
         words, shifts = rows >> 6, (rows & 63).astype(np.uint64)
-        scores = sum((bits[words] >> shifts & np.uint64(1)).astype(np.int64) << i for i, bits in enumerate(slices)) + base
-        return list(zip(self.ids[rows].tolist(), np.broadcast_to(scores, rows.shape).tolist(), strict=True))
+        kind = np.int64 if len(slices) < 62 and abs(base) < 1 << 62 else object
+        scores = sum((bits[words] >> shifts & np.uint64(1)).astype(kind) << i for i, bits in enumerate(slices)) + base
+        scores = [max(-1 << 63, min((1 << 63) - 1, x)) for x in np.broadcast_to(scores, rows.shape).tolist()]
+        return list(zip(self.ids[rows].tolist(), scores, strict=True))
 
     def _rows_of(self, vec_id: int) -> np.ndarray:
         bits = np.zeros(len(self.valid) * 64, bool)
@@ -109,8 +111,9 @@ def nearest(
     Queries are the rows for which ``is_query`` holds; candidates are all rows but those
     with the query's id. The score is the inner product of the components as
     floor(scale * x); equal scores are ranked by vec_id. Queries with fewer candidates get
-    all. Rows without id, without components, or with null, non-finite or huge components
-    take no part, and only vectors of the same length are compared.
+    all. Rows without id, without components, or with null or non-finite components take no
+    part, and only vectors of the same length are compared. Scores beyond 64 bits count as the
+    largest or smallest number of 64 bits. An empty table gives no rows.
 
     Candidates are dealt into blocks and queries into groups; each pair of them is one
     task of bounded size, whatever the number of rows.

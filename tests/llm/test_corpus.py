@@ -64,6 +64,11 @@ def test_first_of_equal_texts_keeps_columns_and_one_row_of_each(docs, rows):
     assert sorted(plain(r.text) for r in kept.collect()) == sorted({plain(r[1]) for r in rows})
 
 
+def test_documents_may_have_a_column_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "a", 7), (2, "a", 1), (3, "b", 2)], "doc_id long, text string, dropped_id long")
+    assert sorted(r.doc_id for r in exact.first_of_equal_texts(docs).collect()) == [1, 3]
+
+
 def test_trie_separates_texts_and_spills_subtrees():
     trie = exact.PatriciaTrie()
     for i, key in enumerate([b"abc", b"abd", b"ab", b"", b"abc", b"b"]):
@@ -139,17 +144,63 @@ def test_repeated_passages(docs, rows, monkeypatch, most):
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(5)
     vectors = [[float(np.float32(x)) for x in rng.normal(size=4)] for _ in range(60)] + [[0.5, 0.5, 0.5, 0.5]] * 20
+    # Components far beyond the others, whose products pass 64 bits when summed.
+    vectors += [[4096.5, -3000.0, 1e6, 2.0], [1e6, 1e6, -1e6, 0.1]]
     made = list(enumerate(vectors)) + [(900, None), (901, [1.0, None, 1.0, 1.0]), (902, [float("nan")] * 4), (903, [float("inf")] * 4), (904, []), (None, vectors[0])]
     df = spark.createDataFrame(made, "vec_id long, embedding array<float>")
     found = topk.nearest(df, F.col("vec_id") % 10 == 0, k=5).collect()
     whole = np.floor(np.array(vectors) * 1024).astype(int)
     expected = []
-    for q in range(0, 80, 10):
-        order = sorted((-int(whole[q] @ whole[i]), i) for i in range(80) if i != q)[:5]
+    for q in range(0, 82, 10):
+        order = sorted((-int(whole[q] @ whole[i]), i) for i in range(82) if i != q)[:5]
         expected += [(q, n + 1, i, -s) for n, (s, i) in enumerate(order)]
     assert sorted(map(tuple, found)) == expected
 
 
+@pytest.mark.parametrize("common", [1 << 19, 20, 0])
+def test_scores_do_not_depend_on_what_is_sent_to_the_texts(spark, docs, monkeypatch, common):
+    found = lambda: sorted((r.doc_id or -1, round(r.perplexity or 0, 6), r.kept) for r in quality.judge(docs, spark.range(0, 40, 2).withColumnRenamed("id", "doc_id")).collect())
+    expected = found()
+    monkeypatch.setattr(quality, "COMMON_GRAMS", common)
+    monkeypatch.setattr(quality, "FILTER_BITS", 64)
+    assert found() == expected
+
+
+def test_perplexity_follows_from_the_plain_model(spark):
+    """Against interpolated Kneser-Ney counted in plain Python; the words are made up."""
+    rng = random.Random(8)
+    texts = [" ".join(rng.choice("a b c d e f g h".split()) for _ in range(rng.randint(1, 30))) for _ in range(40)]
+    trusted = [["", *t.split(), ""] for t in texts[:20]]
+    pairs = {}
+    for words in trusted:
+        for pair in zip(words, words[1:]):
+            pairs[pair] = pairs.get(pair, 0) + 1
+    before = {}
+    for _, b in pairs:
+        before[b] = before.get(b, 0) + 1
+
+    def discounts(counts):
+        n = [sum(c == i for c in counts) for i in range(5)]
+        y = n[1] / (n[1] + 2 * n[2]) if n[1] else 0.5
+        return [max(0.05, min(i - 0.05, i - (i + 1) * y * n[i + 1] / n[i] if n[i] else i - 1 + y)) for i in (1, 2, 3)]
+
+    one, two = discounts(before.values()), discounts(pairs.values())
+    unknown = sum(one[min(c, 3) - 1] for c in before.values()) / sum(before.values()) / (len(before) + 1)
+
+    def chance(a, b):
+        alone = unknown + ((before[b] - one[min(before[b], 3) - 1]) / sum(before.values()) if b in before else 0)
+        after = [c for (x, _), c in pairs.items() if x == a]
+        own = pairs.get((a, b), 0)
+        return ((own - two[min(own, 3) - 1]) if own else 0) / sum(after) + sum(two[min(c, 3) - 1] for c in after) / sum(after) * alone
+
+    df = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    found = {r.doc_id: r.perplexity for r in quality.judge(df, spark.range(20).withColumnRenamed("id", "doc_id"), prior=0.0).collect()}
+    for i in range(20, 40):
+        words = ["", *texts[i].split(), ""]
+        loss = -sum(np.log(chance(a, b)) for a, b in zip(words, words[1:]))
+        assert found[i] == pytest.approx(np.exp(loss / (len(words) - 1)), rel=1e-6)
+
+
 def test_quality_rejects_odd_text_and_keeps_clean(spark):
     rng = random.Random(1)
     words = ["the", "of", "and", "water", "river", "stone", "green", "light", "under", "morning"]
