@@ -62,10 +62,22 @@ class _Names(dict):
         return np.concatenate([edge, *parts, edge]) if any(map(len, parts)) else edge[:0]
 
 
+def _turned(values: np.ndarray, bits: int) -> np.ndarray:
+    return values << np.uint64(bits) | values >> np.uint64(64 - bits)
+
+
 def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Names of pairs of words."""
-    name = (first * np.uint64(3) ^ second) * np.uint64(0x9E3779B97F4A7C15)
-    return (name ^ name >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    """Names of pairs of words: the XXH64 that ``F.xxhash64`` gives for the two names."""
+    p1, p2, p3, p4, p5 = (np.uint64(x) for x in (
+        0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+    name = np.full(len(first), 42, np.uint64)
+    for word in (first, second):
+        name = name + p5 + np.uint64(8) ^ _turned(word * p2, 31) * p1
+        name = _turned(name, 27) * p1 + p4
+        name = (name ^ name >> np.uint64(33)) * p2
+        name = (name ^ name >> np.uint64(29)) * p3
+        name ^= name >> np.uint64(32)
+    return name
 
 
 def _signed(names: np.ndarray) -> pa.Array:
@@ -73,7 +85,7 @@ def _signed(names: np.ndarray) -> pa.Array:
 
 
 def pair_counts(docs: DataFrame) -> DataFrame:
-    """(lang, first, second, pair, n) over all texts of ``docs`` (lang, text as bytes)."""
+    """(lang, first, second, n) over all texts of ``docs`` (lang, text as bytes)."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names: dict[str, _Names] = {}
@@ -83,10 +95,10 @@ def pair_counts(docs: DataFrame) -> DataFrame:
         def sums() -> Iterator[pa.RecordBatch]:
             for lang, texts in held.items():
                 first, second = np.concatenate([t[:-1] for t in texts]), np.concatenate([t[1:] for t in texts])
-                pair, at, n = np.unique(_pairs(first, second), return_index=True, return_counts=True)
+                _, at, n = np.unique(_pairs(first, second), return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(at), pa.string()), _signed(first[at]), _signed(second[at]), _signed(pair), pa.array(n.astype(np.int64))],
-                    ["lang", "first", "second", "pair", "n"])
+                    [pa.array([lang] * len(at), pa.string()), _signed(first[at]), _signed(second[at]), pa.array(n.astype(np.int64))],
+                    ["lang", "first", "second", "n"])
             held.clear()
 
         for batch in batches:
@@ -100,8 +112,8 @@ def pair_counts(docs: DataFrame) -> DataFrame:
                     size = 0
         yield from sums()
 
-    found = docs.mapInArrow(counted, "lang string, first bigint, second bigint, pair bigint, n bigint")
-    return found.groupBy("lang", "first", "second", "pair").agg(F.sum("n").alias("n"))
+    found = docs.mapInArrow(counted, "lang string, first bigint, second bigint, n bigint")
+    return found.groupBy("lang", "first", "second").agg(F.sum("n").alias("n"))
 
 
 def _discounts(counts: DataFrame, n: str) -> DataFrame:
@@ -139,12 +151,12 @@ def model(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     spared = pairs.groupBy(F.col("first").alias("word")).agg(F.sum("n").alias("after"), (F.sum(_off("n")) / F.sum("n")).alias("spared"))
     words = saved(words.join(spared, "word").select("word", "held", "rest", "alone", "after", "spared"), "word-model")
     tables.append(words)
-    follows = pairs.select("first", "second", "pair", "n", _off("n").alias("less"))
+    follows = pairs.select("first", "second", "n", _off("n").alias("less"))
     follows = follows.join(words.select(F.col("word").alias("first"), "after", "spared"), "first")
     follows = follows.join(words.select(F.col("word").alias("second"), "alone"), "second")
     backed = F.col("spared") * F.col("alone")
     grams = words.select(F.col("word").alias("gram"), F.log(F.col("alone") / F.col("rest") * F.col("spared")).alias("weight"), "held").unionByName(
-        follows.select(F.col("pair").alias("gram"), F.log((F.col("n") - F.col("less")) / F.col("after") / backed + 1).alias("weight"), F.col("n").alias("held")))
+        follows.select(F.xxhash64("first", "second").alias("gram"), F.log((F.col("n") - F.col("less")) / F.col("after") / backed + 1).alias("weight"), F.col("n").alias("held")))
     found = saved(grams, "weights"), saved(whole.select("lang", F.log("rest").alias("unknown")), "unknown-words")
     discard(*tables)
     return found

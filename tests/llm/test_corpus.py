@@ -235,7 +235,7 @@ def test_language_model_sums_to_one(spark):
     pairs = quality.pair_counts(df)
     weights, unknown = quality.model(pairs)
     weight, unknown = {r.gram: r.weight for r in weights.collect()}, unknown.first().unknown
-    less, counts = quality._discounts(pairs, "n").first().off, pairs.collect()
+    less, counts = quality._discounts(pairs, "n").first().off, pairs.withColumn("pair", F.xxhash64("first", "second")).collect()
     spared = {}
     for word in {r.first for r in counts}:
         n = [r.n for r in counts if r.first == word]
