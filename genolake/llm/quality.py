@@ -165,7 +165,12 @@ def model(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
 class CommonGrams:
     """The weights of the commonest n-grams, and a filter of all n-grams of a model."""
 
-    def __init__(self, weights: DataFrame):
+    def __init__(self, *arrays: np.ndarray):
+        self.grams, self.weights, self.held, self.filter = arrays
+
+    @staticmethod
+    def of(weights: DataFrame) -> tuple[np.ndarray, ...]:
+        """What the tasks need to know of a model's ``weights``."""
         # Counts are binned by their logarithm, so that few bins reach the driver.
         bins = weights.groupBy(F.floor(F.log2("held") * 8).alias("bin")).count().collect()
         least, room = None, COMMON_GRAMS
@@ -175,12 +180,13 @@ class CommonGrams:
             least, room = size, room - n
         common = weights.where(F.floor(F.log2("held") * 8) >= F.lit(least)).select("gram", "weight", "held").toArrow()
         order = np.argsort(common["gram"].to_numpy())
-        self.grams, self.weights, self.held = (common[c].to_numpy()[order] for c in ("gram", "weight", "held"))
+        arrays = [common[c].to_numpy()[order] for c in ("gram", "weight", "held")]
         place = F.pmod("gram", F.lit(FILTER_BITS))
         met = weights.groupBy(F.floor(place / 64).cast("int").alias("word")).agg(
             F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))).alias("bits")).toArrow()
-        self.filter = np.zeros(FILTER_BITS // 64, np.int64)
-        self.filter[met["word"].to_numpy()] = met["bits"].to_numpy()
+        known = np.zeros(FILTER_BITS // 64, np.int64)
+        known[met["word"].to_numpy()] = met["bits"].to_numpy()
+        return *arrays, known
 
     def split(self, grams: np.ndarray, n: np.ndarray, trusted: bool) -> tuple[float, np.ndarray]:
         """Sum of the weights of common ones among ``grams``, and which others the model may hold."""
@@ -198,11 +204,12 @@ class CommonGrams:
 def text_grams(texts: DataFrame, common) -> DataFrame:
     """(key, trusted, gram, n, gain) for ``texts`` (key, trusted, lang, text as bytes).
 
-    One row of each text has the ``gain`` from n-grams in ``common`` (a broadcast
-    ``CommonGrams``); the others say how often it holds each n-gram that the model may know."""
+    One row of each text has the ``gain`` from n-grams in ``common`` (broadcast, see
+    ``CommonGrams.of``); the others say how often it holds each n-gram that the model may know."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names: dict[str, _Names] = {}
+        sent = CommonGrams(*common.value)
         for batch in batches:
             keys, trust = batch.column(0).to_numpy(), batch.column(1).to_pylist()
             rows, grams, counts, gains = [], [], [], []
@@ -211,7 +218,7 @@ def text_grams(texts: DataFrame, common) -> DataFrame:
                     names[lang] = _Names(lang)
                 words = names[lang].of(text.as_py() or b"")
                 found, n = np.unique(np.concatenate([words[1:], _pairs(words[:-1], words[1:])]), return_counts=True)
-                gain, others = common.value.split(found, n, trust[i])
+                gain, others = sent.split(found, n, trust[i])
                 rows.append(np.full(1 + int(others.sum()), i))
                 grams += [keys[i:i + 1], found[others].view(np.int64)]  # the row of the gain goes where its key leads
                 counts += [np.zeros(1, np.int64), n[others]]
@@ -255,7 +262,7 @@ def judge(
     pairs = saved(pair_counts(texts.where("trusted").select("lang", "text")), "pair-counts")
     weights, unknown = model(pairs)
     discard(pairs)
-    common = docs.sparkSession.sparkContext.broadcast(CommonGrams(weights))
+    common = docs.sparkSession.sparkContext.broadcast(CommonGrams.of(weights))
     own = F.col("weight").isNull() | F.col("trusted") & (F.col("n") >= F.col("held"))
     gain = F.coalesce("gain", F.when(own, 0.0).otherwise(F.col("n") * F.col("weight")))
     gains = text_grams(texts, common).join(weights, "gram", "left").groupBy("key").agg(F.sum(gain).alias("gain"))

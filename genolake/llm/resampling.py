@@ -91,7 +91,7 @@ def _features(text: bytes, longest: int, crcs: Crcs) -> tuple[int, np.ndarray]:
     return n_words, np.concatenate(found) if found else np.zeros(0, np.int64)
 
 
-def frequent_features(texts: DataFrame, longest: int) -> Crcs:
+def frequent_features(texts: DataFrame, longest: int) -> dict:
     """CRC states of the features that are frequent in ``texts`` (text binary), by counts over all."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +117,7 @@ def frequent_features(texts: DataFrame, longest: int) -> Crcs:
         yield frequent()
 
     found = texts.mapInArrow(counted, "feature binary, n bigint").groupBy("feature").agg(F.sum("n").alias("n"))
-    head = Crcs()
+    head = {}
     for row in found.orderBy(F.desc("n"), "feature").limit(HEAD_FEATURES).collect():
         words = tuple(bytes(row.feature).split(b" "))
         head[words if len(words) > 1 else words[0]] = zlib.crc32(row.feature)
@@ -125,13 +125,14 @@ def frequent_features(texts: DataFrame, longest: int) -> Crcs:
 
 
 def bucket_totals(texts: DataFrame, longest: int, buckets: int, head) -> np.ndarray:
-    """How often each bucket is met in all ``texts`` (text binary). ``head`` is a broadcast ``Crcs``."""
+    """How often each bucket is met in all ``texts`` (text binary). ``head`` is a broadcast
+    table of CRC states."""
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(buckets, np.int64)
+        found, crcs = np.zeros(buckets, np.int64), Crcs(head.value)
         for batch in batches:
             for text in batch.column(0):
-                found += np.bincount(_features(text.as_py(), longest, head.value)[1] % buckets, minlength=buckets)
+                found += np.bincount(_features(text.as_py(), longest, crcs)[1] % buckets, minlength=buckets)
         met = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(found[met])], ["bucket", "n"])
 
@@ -144,10 +145,11 @@ def bucket_totals(texts: DataFrame, longest: int, buckets: int, head) -> np.ndar
 
 def _weights(docs: DataFrame, gains: np.ndarray, longest: int, head) -> DataFrame:
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        crcs = Crcs(head.value)
         for batch in batches:
             rows = []
             for text in batch.column(1):
-                n_words, found = _features(text.as_py(), longest, head.value)
+                n_words, found = _features(text.as_py(), longest, crcs)
                 rows.append((n_words, len(found), int(gains[found % len(gains)].sum()) // max(1, len(found))))
             columns = zip(*rows, strict=True) if rows else ([], [], [])
             yield pa.RecordBatch.from_arrays(
