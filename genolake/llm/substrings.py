@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genolake.llm.intermediate import discard, saved
-from genolake.operators.sizing import broadcast_if_small
 
 # Bytes of text searched for anchors at once, few enough that their arrays stay in the
 # processor's cache; a place among them takes PLACE_BITS bits.
@@ -33,8 +32,6 @@ BLOCK_BYTES, PLACE_BITS = 1 << 18, 20
 BATCH_STARTS, INDEX_STARTS = 1 << 16, 1 << 19
 # Starts in different segments with the same bytes after the anchor that one task compares.
 MIDDLE_STARTS = 1 << 17
-# Bytes up to which lists of segments or spans are broadcast to the texts.
-SPAN_BROADCAST_BYTES = 48 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -265,7 +262,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
     def contents(grams: DataFrame) -> DataFrame:
         asked = _listed(kinds.join(grams, "gram", "left_semi").select("one.*", "starts", "gram", "segment"), "start", "starts", "gram", "segment")
-        sent = texts.join(broadcast_if_small(asked, SPAN_BROADCAST_BYTES), ["k1", "k2"])
+        sent = texts.join(asked, ["k1", "k2"])
         sent = sent.select(F.concat_ws(" ", F.col("k1").cast("string"), F.col("k2").cast("string")), "text", "listed")
         return sent.mapInArrow(cut, "gram bigint, segment bigint, data binary")
 
@@ -311,7 +308,7 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
         F.col(id_col).cast("bigint").alias("doc_id"), data.alias("text"),
         F.xxhash64(data).alias("k1"), F.xxhash64(F.lit(1), data).alias("k2"))
     spans = repeated_spans(rows.select("k1", "k2", "text"), length)
-    joined = rows.join(broadcast_if_small(spans, SPAN_BROADCAST_BYTES), ["k1", "k2"], "left")
+    joined = rows.join(spans, ["k1", "k2"], "left")
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
