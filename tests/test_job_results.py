@@ -45,5 +45,9 @@ def test_export_lists_every_stored_genome(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     stored = jobs.sink_by_species(spark, folder).select(
         F.concat_ws("/", "scientific_name", "file_name"), "accession", F.octet_length("fasta"))
-    exported = jobs.export_fasta_tree(spark, folder)
-    assert sorted(map(tuple, exported.collect())) == sorted(map(tuple, stored.collect()))
+    exported = jobs.export_fasta_tree(spark, folder).collect()
+    assert sorted(tuple(r)[:3] for r in exported) == sorted(map(tuple, stored.collect()))
+    assert len({r.stored_path for r in exported}) == len(exported)
+    for r in exported:
+        short = all(len(part.encode()) <= 255 for part in r.rel_path.split("/"))
+        assert (r.stored_path == r.rel_path) == short and r.stored_path.split("/")[1].startswith(r.accession + "_")
