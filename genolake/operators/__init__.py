@@ -6,5 +6,7 @@
 * ``reconcile``  held against wanted: current, new and old; pruning lists; summaries
 * ``transfer``   remote locations, the manifest, fetching, routing of arrived files
 * ``payloads``   gzip checks and decompression on executors
+* ``assembly``   statistics of genomes, and those unlike the rest of their species
+* ``sequences``  species told by the bases alone, places of marker sequences
 * ``rename``     canonical file names, rename plans and their clashes
 """

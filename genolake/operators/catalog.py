@@ -1,10 +1,9 @@
 """The enriched catalog: one consistent row per accession with its species name.
 
-Plan shape.  Exact repeated rows are collapsed by a map-side partial aggregate before any
-exchange, so a row copied many times never gathers in one task.  The number of distinct
-rows of an accession is a small aggregate joined back on ``accession``; the catalog leaves
-that join hash-partitioned by ``accession``, which the status join reuses, and adaptive
-skew splitting covers an accession listed with very many differing rows.  Species names are cut down to the taxa the catalog uses before they meet
+Plan shape.  The smallest and the largest row of an accession are partial aggregates and tell
+whether its rows differ, so neither copies of a row nor differing rows gather in one task, and
+the catalog takes one exchange.  It leaves it hash-partitioned by ``accession``, which the status
+join reuses.  Species names are cut down to the taxa the catalog uses before they meet
 the catalog, so the name table stays one row per used taxon; the planner broadcasts it
 when its estimated or measured size is under the broadcast threshold and falls back to
 a sort-merge join (with adaptive skew splitting for a species that holds a large share
@@ -19,8 +18,11 @@ from pyspark.sql import functions as F
 
 from genolake import schemas
 from genolake.functions import sanitize
+from genolake.operators.sizing import broadcast_if_small
 
 SCIENTIFIC_NAME = "scientific name"
+# Conflicting accessions up to this size are broadcast to the catalog.
+CONFLICT_BYTES = 64 << 20
 
 
 def scientific_names(taxonomy: DataFrame) -> DataFrame:
@@ -52,42 +54,32 @@ def referenced_taxa(catalog: DataFrame, taxonomy: DataFrame) -> DataFrame:
     return used_taxa(catalog).join(referenced_names(catalog, taxonomy), "species_taxid", "left")
 
 
-def by_accession(catalog: DataFrame) -> DataFrame:
-    """Distinct rows with the number of distinct rows of their accession (``_n_distinct``).
-
-    Repeats collapse before the exchange; the per-accession count is aggregated
-    partially on each side of its exchange and joined back, so neither many copies of a
-    row nor many differing rows of one accession make a single task hot.
-    """
-    distinct_rows = catalog.dropDuplicates()
-    counts = distinct_rows.groupBy("accession").agg(F.count(F.lit(1)).alias("_n_distinct"))
-    return distinct_rows.join(counts, "accession", "inner").select(*catalog.columns, "_n_distinct")
-
-
-def consistent_from(grouped: DataFrame) -> DataFrame:
-    """The consistent rows of a ``by_accession`` result."""
-    return grouped.where(F.col("_n_distinct") == 1).drop("_n_distinct")
+def row_ends(catalog: DataFrame) -> DataFrame:
+    """Smallest and largest row (``low``, ``high``) of every accession. Both are partial
+    aggregates, so repeats collapse before the only exchange."""
+    row = F.struct(*[F.col(c) for c in catalog.columns])
+    return catalog.where("accession is not null").groupBy("accession").agg(F.min(row).alias("low"), F.max(row).alias("high"))
 
 
-def conflicting_from(grouped: DataFrame) -> DataFrame:
-    """The rows of conflicting accessions of a ``by_accession`` result."""
-    return grouped.where(F.col("_n_distinct") > 1).drop("_n_distinct")
+def consistent_from(ends: DataFrame) -> DataFrame:
+    """The rows of a ``row_ends`` result whose accession is listed with one row only."""
+    return ends.where("low <=> high").select("low.*")
 
 
 def consistent_rows(catalog: DataFrame) -> DataFrame:
     """One row per accession: exact repeats count once, and an accession listed with two
-    or more different rows is left out entirely.
+    or more different rows is left out entirely."""
+    return consistent_from(row_ends(catalog))
 
-    An accession is consistent when its smallest and largest rows are equal. Both are
-    partial aggregates, so repeats collapse before the only exchange."""
-    row = F.struct(*[F.col(c) for c in catalog.columns])
-    ends = catalog.where("accession is not null").groupBy("accession").agg(F.min(row).alias("low"), F.max(row).alias("high"))
-    return ends.where("low <=> high").select("low.*")
 
+def conflicting_rows(catalog: DataFrame, ends: DataFrame | None = None) -> DataFrame:
+    """The distinct rows of accessions listed with differing rows (the quarantine).
 
-def conflicting_rows(catalog: DataFrame) -> DataFrame:
-    """The distinct rows of accessions listed with differing rows (the quarantine)."""
-    return conflicting_from(by_accession(catalog))
+    Such accessions are few, so the catalog is filtered by them where it is read if they
+    measure small. ``ends`` may hold its ``row_ends``."""
+    ends = row_ends(catalog) if ends is None else ends
+    differing = ends.where("not low <=> high").select("accession")
+    return catalog.join(broadcast_if_small(differing, CONFLICT_BYTES), "accession", "left_semi").dropDuplicates()
 
 
 def conflicting_accessions(catalog: DataFrame) -> DataFrame:
@@ -226,3 +218,19 @@ def approx_distinct_species(catalog: DataFrame, taxonomy: DataFrame, rsd: float
         F.approx_count_distinct("scientific_name", rsd).cast("double").alias("n_species"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_assemblies"),
     )
+
+
+def catalog_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What differs between two enriched catalogs: ``(accession, change, changed_columns)``.
+
+    ``change`` is ``added``, ``dropped`` or ``changed``; for the latter the names of the columns
+    that differ follow in alphabetical order. NULL equals only NULL."""
+    names = sorted(set(after.columns) - {"accession"})
+    old = before.select("accession", F.struct(*names).alias("old"))
+    both = old.join(after.select("accession", F.struct(*names).alias("new")), "accession", "full_outer")
+    differing = F.filter(
+        F.array(*[F.when(~F.col(f"old.{n}").eqNullSafe(F.col(f"new.{n}")), F.lit(n)) for n in names]), lambda n: n.isNotNull())
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "dropped").otherwise("changed")
+    found = both.select("accession", change.alias("change"), differing.alias("differing"))
+    return found.where("change <> 'changed' or size(differing) > 0").select(
+        "accession", "change", F.when(F.col("change") == "changed", F.col("differing")).alias("changed_columns"))

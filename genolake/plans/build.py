@@ -21,20 +21,20 @@ def refresh_catalog(
     snapshots are written: the species-name table (CSV with a header), the quarantined
     rows of accessions listed with differing rows, and, last, the catalog itself.
     Readers of the saved catalog see the previous snapshot until this one commits.
-    The per-accession grouping and the name table feed all three writes, so they are
+    The smallest and largest rows per accession and the name table feed several writes, so they are
     kept (memory, spilling to disk) for the length of the refresh; a lost block is
     recomputed from its lineage.
     """
-    grouped = cat.by_accession(raw_catalog).persist(StorageLevel.MEMORY_AND_DISK)
+    ends = cat.row_ends(raw_catalog).persist(StorageLevel.MEMORY_AND_DISK)
     names = cat.referenced_names(raw_catalog, taxonomy).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         taxa = cat.used_taxa(raw_catalog).join(names, "species_taxid", "left")
         write_names_csv(taxa, storage.join(store_root, "names"))
-        write_snapshot(cat.conflicting_from(grouped), storage.join(store_root, "quarantine"))
+        write_snapshot(cat.conflicting_rows(raw_catalog, ends), storage.join(store_root, "quarantine"))
         write_snapshot(
-            cat.enriched_from(cat.consistent_from(grouped), names), storage.join(store_root, "catalog")
+            cat.enriched_from(cat.consistent_from(ends), names), storage.join(store_root, "catalog")
         )
     finally:
-        grouped.unpersist()
+        ends.unpersist()
         names.unpersist()
     return read_saved_catalog(spark, store_root)

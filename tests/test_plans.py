@@ -139,7 +139,7 @@ def test_hot_groups_of_copies(spark):
     differing rows, and one accession held as many copies."""
     from pyspark.sql import functions as F
 
-    from genolake.operators.catalog import by_accession, conflicting_accessions
+    from genolake.operators.catalog import conflicting_accessions, conflicting_rows, consistent_rows
     from genolake.operators.inventory import duplicate_copies
 
     repeated = spark.range(3000).select(F.lit("GCA_000000001.1").alias("accession"), F.lit("x").alias("v"))
@@ -148,10 +148,9 @@ def test_hot_groups_of_copies(spark):
     )
     single = spark.createDataFrame([("GCA_000000003.1", "y")], "accession string, v string")
     catalog = repeated.unionByName(differing).unionByName(single).repartition(8)
-    got = {(r.accession, r._n_distinct) for r in by_accession(catalog).collect()}
-    assert ("GCA_000000001.1", 1) in got and ("GCA_000000003.1", 1) in got
-    assert {n for a, n in got if a == "GCA_000000002.1"} == {500}
-    assert by_accession(catalog).count() == 1 + 500 + 1
+    assert {tuple(r) for r in consistent_rows(catalog).collect()} == {("GCA_000000001.1", "x"), ("GCA_000000003.1", "y")}
+    assert {tuple(r) for r in conflicting_rows(catalog).collect()} == {("GCA_000000002.1", str(n)) for n in range(500)}
+    assert conflicting_rows(catalog).count() == 500
     conflicts = {r.accession: (r.n_rows, r.n_distinct, r.conflicting) for r in conflicting_accessions(catalog).collect()}
     assert conflicts == {"GCA_000000001.1": (3000, 1, False), "GCA_000000002.1": (500, 500, True)}
 
