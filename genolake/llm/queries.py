@@ -60,8 +60,10 @@ SITE_RULES = [
 
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdict on every page's address, by site rules and by what they teach about paths."""
-    return urls.judge(read_table(spark, folder, "pages"), SITE_RULES)
+    """Verdict on every page's address: by site rules, else by whether most pages with such an
+    address are worth reading."""
+    pages = read_table(spark, folder, "pages")
+    return urls.judge(pages, SITE_RULES, urls.labelled_by_text(pages), least_good=0.5)
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

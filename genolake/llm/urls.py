@@ -17,6 +17,8 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _VARIABLE = r"^([0-9]+|[0-9a-fA-F-]{12,}|[^.]*[0-9]{4,}[^.]*)(\.[A-Za-z0-9]+)?$"
 # Segments told apart; those that follow count as one.
 DEPTH = 6
+# A page worth reading has a smaller share of signs and digits, and more variety of words.
+MOST_SIGNS, LEAST_VARIETY, FEW_WORDS = 0.2, 3.0, 20
 
 
 def host(url: Column) -> Column:
@@ -53,13 +55,27 @@ def segments(path_col: Column) -> Column:
     return F.transform(parts, lambda s: F.when(s.rlike(_VARIABLE), F.lit("*")).otherwise(s))
 
 
-def templates(paths: DataFrame, most_children: int = 50, alike: float = 1.0) -> DataFrame:
+def labelled_by_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """(host, path, good) of every page with words. ``good`` tells whether its text looks written to be
+    read: mostly letters, and not the same few words over and over."""
+    text = F.regexp_replace(F.col(html_col), r"(?is)<(script|style|nav|footer|header|aside)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;", " ")
+    texts = pages.select(host(F.col(url_col)).alias("host"), path(F.col(url_col)).alias("path"), text.alias("text"))
+    counts = texts.select(
+        "host", "path", F.filter(F.split("text", r"\s+"), lambda w: w != "").alias("words"),
+        F.length(F.regexp_replace("text", r"[\p{L}\p{M}\s]+", "")).alias("signs")).where("size(words) > 0")
+    # Distinct words by the square root of all words hardly depend on a text's length.
+    variety = F.size(F.array_distinct("words")) / F.sqrt(F.size("words"))
+    few_signs = F.col("signs") < MOST_SIGNS * F.length(F.array_join("words", ""))
+    return counts.select("host", "path", (few_signs & ((variety > LEAST_VARIETY) | (F.size("words") < FEW_WORDS))).alias("good"))
+
+
+def templates(paths: DataFrame, alike: float = 1.0) -> DataFrame:
     """``paths`` (host, segments, n, good, bad) with ``template``, from the root downwards.
 
     A labelled segment becomes a wildcard when its share of bad addresses is within ``alike``
     standard errors of its siblings' together, however many there are. One without labels
-    does when it names a page and its parent has more than ``most_children`` different
-    segments. Sections without labels stay apart, so that no other section's labels reach them.
+    does when it ends its path and so names a page. Sections without labels stay apart, so that no other
+    section's labels reach them.
     """
     tree = saved(paths.withColumn("template", F.col("segments")), "paths")
     for depth in range(DEPTH):
@@ -70,13 +86,13 @@ def templates(paths: DataFrame, most_children: int = 50, alike: float = 1.0) ->
         branches = deeper.groupBy("host", prefix.alias("above"), F.col("template")[depth].alias("segment")).agg(
             F.sum("good").alias("good"), F.sum("bad").alias("bad"), (F.max(F.size("template")) > depth + 1).alias("section"))
         parents = branches.groupBy("host", "above").agg(
-            F.count("*").alias("children"), F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))
+            F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))
         own, rest = F.col("good") + F.col("bad"), F.col("all_good") + F.col("all_bad") - F.col("good") - F.col("bad")
         pooled = F.col("all_bad") / (F.col("all_good") + F.col("all_bad"))
         gap = F.abs(F.col("bad") / own - (F.col("all_bad") - F.col("bad")) / rest)
         same = (own > 0) & (rest > 0) & (gap <= F.lit(alike) * F.sqrt(pooled * (1 - pooled) * (1 / own + 1 / rest)))
         wild = branches.join(parents, ["host", "above"]).where(
-            ((F.col("children") > most_children) & (own == 0) & ~F.col("section")) | F.coalesce(same, F.lit(False))
+            ((own == 0) & ~F.col("section")) | F.coalesce(same, F.lit(False))
         ).select("host", "above", "segment", F.lit(True).alias("wild"))
         after = F.slice("template", depth + 2, DEPTH)
         tree = saved(

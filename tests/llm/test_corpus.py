@@ -324,6 +324,36 @@ def test_page_text_in_elements_with_telling_classes(spark):
     assert found == {1: "Head one", 2: "a long text of the page"}
 
 
+def test_page_text_without_article_elements(spark):
+    """A made-up site: its menu is a plain list, its text lies in two sections and a table."""
+    def page(n):
+        return (f"<form><input><div><ul><li>Home<li>Contact us</ul><div><section><h1>Head {n}</h1></section><section><p>long text number {n}"
+                f"<select><option>pick</select></section><table><tr><td>cell {n}</table></div><div>All rights reserved</div></div></form>")
+
+    made = [(n, f"http://a.b/{n}", page(n)) for n in range(6)] + [(9, "http://c.d", page(9)), (10, "http://e.f/1", "<p>same"), (11, "http://e.f/2", "<p>same")]
+    rows = spark.createDataFrame(made, "page_id long, url string, html string").withColumn("text", F.lit(1)).withColumn("region", F.lit(2))
+    found = {r.page_id: r.text for r in webtext.extract(rows.repartition(3)).collect()}
+    assert all(found[n] == f"Head {n} long text number {n} cell {n}" for n in range(6))
+    # One page alone does not show what its site repeats, and equal pages are not all template.
+    assert found[9] == "Home Contact us Head 9 long text number 9 cell 9 All rights reserved" and found[10] == found[11] == "same"
+
+
+def test_page_text_with_forms(spark):
+    body = "<form class=site><label>Find</label><textarea>x</textarea><article><h1>H</h1><p>text<form>Your name<button>go</button></form></article></form>"
+    rows = spark.createDataFrame([(1, "http://a.b/1", f"<body>{body}"), (2, "http://c.d/1", f"<body>{body[17:-7]}")], "page_id long, url string, html string")
+    assert {r.text.replace(" Your name", "") for r in webtext.extract(rows).collect()} == {"H text"}
+
+
+def test_urls_learn_from_the_text_of_pages(spark):
+    """Made-up pages: one section of a site holds only signs and repeated words."""
+    prose = "Every morning the old ferry left its harbour before most people in town had opened their windows or lit a single fire at home"
+    made = [(n, f"http://h.com/{'deals' if n % 3 == 0 else 'news'}/item-{'abcdefghij'[n % 10]}{n}", ["buy now " * 30, "<p>" + prose, prose + "<br>"][n % 3]) for n in range(60)]
+    made += [(100, "http://h.com/deals/empty", ""), (101, "http://h.com/deals/null", None), (102, None, "%% $$ ##"), (103, "http://other.com/deals/x", prose)]
+    pages = spark.createDataFrame(made, "page_id long, url string, html string").withColumn("host", F.lit("x")).withColumn("good", F.lit(1))
+    found = urls.judge(pages, [("x.y", "/", "block")], urls.labelled_by_text(pages), least_good=0.5).collect()
+    assert {r.page_id for r in found if r.verdict == "block"} == {n for n in range(60) if n % 3 == 0} | {100, 101, 102}
+
+
 def test_empty_tables(spark, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
