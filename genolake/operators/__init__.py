@@ -8,5 +8,6 @@
 * ``payloads``   gzip checks and decompression on executors
 * ``assembly``   statistics of genomes, and those unlike the rest of their species
 * ``sequences``  species told by the bases alone, places of marker sequences
+* ``alike``      groups of nearly alike genomes, each with one that stands for it
 * ``rename``     canonical file names, rename plans and their clashes
 """
