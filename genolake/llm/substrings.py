@@ -241,6 +241,10 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     context = min(length, max(8, length // 3))
     segments = saved(texts.mapInArrow(
         _segments(length, context), "k1 bigint, k2 bigint, start bigint, starts bigint, gram bigint, segment bigint"), "segments")
+    # Equal strings have equal bytes after their anchors, so most segments can be dropped at once.
+    met = segments.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    every, segments = segments, saved(segments.join(met, "gram", "left_semi"), "segments-met")
+    discard(every)
     # Equal segments count once from here on, however many there are.
     kinds = saved(segments.groupBy("gram", "segment").agg(
         F.count("*").alias("n"), F.min(F.struct("k1", "k2", "start")).alias("one"), F.first("starts").alias("starts")), "segment-kinds")
