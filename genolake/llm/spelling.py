@@ -133,7 +133,8 @@ def near_words(words: DataFrame) -> DataFrame:
     """(word, near, near_n) for all pairs of distinct ``words`` (word, n) that one inserted,
     deleted or replaced letter makes equal, in both directions."""
     signed = words.mapInArrow(_signed, "signature bigint, word string, n bigint, size int")
-    a, b = signed.alias("a"), signed.alias("b")
+    # The planner takes the signatures for as small as the compressed words and would broadcast them.
+    a, b = signed.alias("a"), signed.hint("merge").alias("b")
     ordered = F.expr("a.size < b.size or (a.size = 0 and b.size = 0 and a.word < b.word)")
     pairs = a.join(b, (F.col("a.signature") == F.col("b.signature")) & ordered & (F.levenshtein("a.word", "b.word", 1) == 1))
     pairs = pairs.select(F.explode(F.array(
@@ -149,7 +150,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     roots = saved(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        stepped = saved(roots.join(further, "root", "left").select(
+        stepped = saved(roots.join(further.hint("merge"), "root", "left").select(
             "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
         discard(roots)
         roots = stepped.select("word", "root")
@@ -181,5 +182,5 @@ def variants(
         F.when(-F.col("best.rank") >= ratio * F.col("n"), F.struct(F.col("best.near").alias("form"), (-F.col("best.rank")).alias("form_n"))).alias("led")), "near-words")
     discard(words)
     roots = _roots(linked.where("led is not null").select("word", "led.form"))
-    return linked.join(roots, "word", "left").select(
+    return linked.join(roots.hint("merge"), "word", "left").select(
         "word", "led.form", F.coalesce("root", "word").alias("root"), "n", "n_near", "led.form_n")

@@ -53,3 +53,12 @@ def test_variants_lead_to_the_common_form(spark):
 
 def test_no_documents(spark):
     assert spelling.variants(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_signatures_are_not_broadcast(spark, capsys):
+    words = spark.range(2).selectExpr("if(id = 0, 'abcdefg', 'abcdefgh') as word", "if(id = 0, 30L, 2L) as n")
+    pairs = spelling.near_words(words)
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert {tuple(r) for r in pairs.collect()} == {("abcdefg", "abcdefgh", 2), ("abcdefgh", "abcdefg", 30)}
