@@ -63,6 +63,18 @@ def test_compaction_rewrites_only_species_that_lose_a_genome(spark, scratch):
         compact_store(spark, scratch, catalog.limit(0))
 
 
+def test_a_part_costs_one_file_whatever_its_name(spark, scratch):
+    names = ["A_a", None, "", "B b:%ü", "c=d/[e]", "__x", *(f"S_{n}" for n in range(200))]
+    genomes = [(s, f"GCA_{i}.{v}", "x" * v) for i, s in enumerate(names) for v in (1, 2)]
+    rows = [(s, a, f"{a}.fasta", len(t), t.encode()) for s, a, t in genomes]
+    df = spark.createDataFrame(rows, "scientific_name string, accession string, file_name string, fasta_bytes bigint, fasta binary")
+    store_payloads(spark, df.repartition(4, "scientific_name").sortWithinPartitions("accession"), scratch, "first")
+    folders = glob.glob(os.path.join(scratch, "payloads", "batch=*", "*=*"))
+    assert len(folders) == len(names) - 1  # no name and an empty one share a part
+    assert sum(len(os.listdir(folder)) for folder in folders) <= len(names)
+    assert contents(spark, scratch) == {(s or None, a, t) for s, a, t in genomes}
+
+
 def test_a_replacement_that_stops_early_changes_nothing(spark, scratch, monkeypatch):
     stored(spark, scratch, ("A_a", "GCA_1.1", "old"), ("A_a", "GCA_1.2", "new"))
     catalog, before = listed(spark, "GCA_1.2"), contents(spark, scratch)
