@@ -37,11 +37,13 @@ def outdated(stored: DataFrame, catalog: DataFrame) -> DataFrame:
         F.coalesce("replaced", F.lit(True))).select("accession")
 
 
-def kept_in_place(stored: DataFrame, species: list[str | None], dropped: DataFrame) -> DataFrame:
+def kept_in_place(stored: DataFrame, keys: DataFrame, species: list[str | None], dropped: DataFrame) -> DataFrame:
     """Rows of ``species`` in ``stored`` but those of ``dropped`` accessions. Genomes stay in
-    the tasks that read them."""
+    the tasks that read them. ``keys`` is (accession, scientific_name) of all stored rows."""
     here = stored.where(among(SPECIES, species))
-    kept = here.select("accession").join(dropped, "accession", "left_anti").checkpoint(eager=True)
+    names = keys.sparkSession.createDataFrame([(name,) for name in species], "name string")
+    keys = keys.join(names, F.col(SPECIES).eqNullSafe(F.col("name")), "left_semi").select("accession")
+    kept = keys.join(dropped, "accession", "left_anti").checkpoint(eager=True)
     return at_rest(here, kept, "accession", stored.columns).select(*stored.columns)
 
 
@@ -75,9 +77,10 @@ def compact_store(spark: SparkSession, store_root: str, catalog: DataFrame, extr
     if stored is None:
         return []
     _drop_compressed(spark, store_root, stored)
-    gone = outdated(stored, catalog).checkpoint(eager=True)
-    touched = stored.select("accession", SPECIES).join(gone, "accession", "left_semi").select(SPECIES).distinct()
+    keys = stored.select("accession", SPECIES).checkpoint(eager=True)  # opening every species' files is what takes time
+    gone = outdated(keys, catalog).checkpoint(eager=True)
+    touched = keys.join(gone, "accession", "left_semi").select(SPECIES).distinct()
     species = [r.scientific_name for r in touched.collect()]  # names of changed folders
     if species:
-        replace_species(store_root, species, kept_in_place(stored, species, gone).select(*PAYLOAD_COLUMNS, *extra))
+        replace_species(store_root, species, kept_in_place(stored, keys, species, gone).select(*PAYLOAD_COLUMNS, *extra))
     return species
