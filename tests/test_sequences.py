@@ -88,3 +88,14 @@ def test_catalog_changes(spark):
     after = spark.createDataFrame([("same", None, 1), ("new", "x", 1), ("two", None, 1), ("one", "x", 2)], schema)
     got = {r.accession: (r.change, r.changed_columns) for r in catalog_changes(before, after).collect()}
     assert got == {"gone": ("dropped", None), "new": ("added", None), "two": ("changed", ["a", "b"]), "one": ("changed", ["b"])}
+
+
+def test_words_travel_in_stretches(spark):
+    """Stretches of bases hold every word of a genome, in less than half the room of the words."""
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("ACGT", k=2000)), "A" * 200 + "N" + "AC" * 60, "ACGTN" * 9]
+    rows = seq._word_stretches(spark.createDataFrame([(0, fasta(texts))], "owner bigint, fasta binary"), 31).collect()
+    found = [f"{r.first:062b}{r.rest:062b}"[2 * i:2 * i + 62] for r in rows for i in range(r.n)]
+    letters = ["".join("ACGT"[int(w[i:i + 2], 2)] for i in range(0, 62, 2)) for w in found]
+    assert {min(w, w[::-1].translate(PAIRS)) for w in letters} == words(texts, 31)
+    assert len(letters) == sum(set(t[i:i + 31]) <= set("ACGT") for t in texts for i in range(len(t) - 30)) > 4 * len(rows)
