@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from genolake import storage
 from genolake.functions import accession_base
-from genolake.operators.located import at_rest
-from genolake.sinks.payloads import PAYLOAD_COLUMNS, PAYLOAD_PARQUET, read_payloads, replace_species
+from genolake.operators.located import KEY_BYTES, at_rest
+from genolake.operators.sizing import measured_bytes
+from genolake.sinks.payloads import PAYLOAD_COLUMNS, PAYLOAD_PARQUET, read_payloads, replace_species, scan_payloads
 from genolake.sinks.tables import write_snapshot
 
 SPECIES = "scientific_name"
@@ -37,14 +38,27 @@ def outdated(stored: DataFrame, catalog: DataFrame) -> DataFrame:
         F.coalesce("replaced", F.lit(True))).select("accession")
 
 
-def kept_in_place(stored: DataFrame, keys: DataFrame, species: list[str | None], dropped: DataFrame) -> DataFrame:
-    """Rows of ``species`` in ``stored`` but those of ``dropped`` accessions. Genomes stay in
-    the tasks that read them. ``keys`` is (accession, scientific_name) of all stored rows."""
-    here = stored.where(among(SPECIES, species))
-    names = keys.sparkSession.createDataFrame([(name,) for name in species], "name string")
-    keys = keys.join(names, F.col(SPECIES).eqNullSafe(F.col("name")), "left_semi").select("accession")
+def stored_rows(
+    spark: SparkSession, store_root: str, keys: DataFrame, columns: tuple[str, ...], species: DataFrame | None = None
+) -> DataFrame:
+    """Inner join of the store's ``columns`` with ``keys`` (accession and more; a saved table),
+    which may all belong to ``species``. Genomes stay in the tasks that read them."""
+    if measured_bytes(keys) <= KEY_BYTES:
+        return scan_payloads(spark, store_root, columns, species).join(F.broadcast(keys), "accession")
+    extra = tuple(name for name in columns if name not in PAYLOAD_COLUMNS)
+    return at_rest(read_payloads(spark, store_root, extra), keys, "accession", [*columns])
+
+
+def kept_in_place(
+    spark: SparkSession, store_root: str, keys: DataFrame, species: list[str | None], dropped: DataFrame, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """Stored rows of ``species`` but those of ``dropped`` accessions. ``keys`` is (accession,
+    scientific_name) of all stored rows."""
+    names = spark.createDataFrame([(name,) for name in species], f"{SPECIES} string")
+    keys = keys.join(names, keys[SPECIES].eqNullSafe(names[SPECIES]), "left_semi").select("accession")
     kept = keys.join(dropped, "accession", "left_anti").checkpoint(eager=True)
-    return at_rest(here, kept, "accession", stored.columns).select(*stored.columns)
+    columns = (*PAYLOAD_COLUMNS, *extra)
+    return stored_rows(spark, store_root, kept, columns, names).select(*columns)
 
 
 def _drop_compressed(spark: SparkSession, store_root: str, stored: DataFrame) -> None:
@@ -73,14 +87,14 @@ def compact_store(spark: SparkSession, store_root: str, catalog: DataFrame, extr
     refused, since every genome would look withdrawn."""
     if catalog.isEmpty():
         raise ValueError("the catalog is empty: refusing to remove genomes")
-    stored = read_payloads(spark, store_root, extra)
+    stored = scan_payloads(spark, store_root, ("accession", SPECIES))
     if stored is None:
         return []
-    _drop_compressed(spark, store_root, stored)
-    keys = stored.select("accession", SPECIES).checkpoint(eager=True)  # opening every species' files is what takes time
+    keys = stored.checkpoint(eager=True)  # opening every species' files is what takes time
+    _drop_compressed(spark, store_root, keys)
     gone = outdated(keys, catalog).checkpoint(eager=True)
     touched = keys.join(gone, "accession", "left_semi").select(SPECIES).distinct()
     species = [r.scientific_name for r in touched.collect()]  # names of changed folders
     if species:
-        replace_species(store_root, species, kept_in_place(stored, keys, species, gone).select(*PAYLOAD_COLUMNS, *extra))
+        replace_species(store_root, species, kept_in_place(spark, store_root, keys, species, gone, extra))
     return species

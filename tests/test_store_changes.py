@@ -15,7 +15,7 @@ from genolake.plans.merge import merge_changes, read_inventory, save_inventory
 from genolake.plans.repair import repair_store, with_genomes
 from genolake.plans.sync import SyncStopped, apply_changes, sync_collection
 from genolake.sinks import parts
-from genolake.sinks.payloads import read_payloads, store_payloads
+from genolake.sinks.payloads import read_payloads, replace_species, scan_payloads, store_payloads
 from genolake.sources import InputTables, catalog_from_table, held_from_table, selection_from_lines, taxonomy_from_table
 
 CATALOG = "accession string, scientific_name string, organism_name string, infraspecific_name string, isolate string, assembly_level string, ftp_path string"
@@ -117,6 +117,19 @@ def test_repair_replaces_what_differs_from_the_source(spark, scratch, as_folder)
     assert held_files_of(store) == files
 
 
+def test_scanning_the_store_lists_no_species_folders(spark, scratch):
+    assert scan_payloads(spark, scratch) is None
+    species = ["A_a", "B b:%ü", "7", "", None, *(f"S_{i}" for i in range(40))]
+    stored(spark, scratch, *[(s, f"GCA_{i}.1", "ACGT" * i) for i, s in enumerate(species)])
+    new = spark.createDataFrame([("A_a", "GCA_x.1", "x.fasta", 1, b"T")], "scientific_name string, accession string, file_name string, fasta_bytes bigint, fasta binary")
+    replace_species(scratch, ["A_a", "S_3"], new)
+    found = scan_payloads(spark, scratch)
+    assert as_set(found) == as_set(read_payloads(spark, scratch)) and found.count() == len(species) - 1
+    assert len(found.inputFiles()) < len(species) / 2
+    some = spark.createDataFrame([("B b:%ü",), (None,), ("S_3",), ("none",)], "scientific_name string")
+    assert as_set(scan_payloads(spark, scratch, ("accession",), some.union(some))) == {("GCA_1.1",), ("GCA_3.1",), ("GCA_4.1",)}
+
+
 def test_inventory_merge_rewrites_only_touched_buckets(spark, scratch):
     files = spark.createDataFrame([(f"GCA_{i}.1", f"/c/S/GCA_{i}.1.fasta") for i in range(200)], "accession string, path string")
     changes = spark.createDataFrame([
