@@ -72,6 +72,22 @@ def test_marker_places(spark):
     assert want and sorted(got) == sorted(want)
 
 
+def test_markers_are_computed_once_and_found_within_sequences(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    markers = spark.createDataFrame([("ACGTACGT",)], "marker string").mapInArrow(counted, "marker string")
+    rows = [("left", b">\nTTACGTA\n>\n>\nCGTACGT"), ("right", b">\nACGTACGT\n>\nACGTAC"), ("next", b">\nGTTT")]
+    genomes = spark.createDataFrame(rows, "accession string, fasta binary").coalesce(1)
+    got = {tuple(r) for r in seq.find_markers(genomes, markers, 0).collect()}
+    assert got == {("ACGTACGT", "right", 1, 1, "+", 0), ("ACGTACGT", "right", 1, 1, "-", 0)}
+    assert read.value == 1
+
+
 def test_unusual_genomes(spark):
     lengths = {"x": [10, 11, 12, 13, 90], "y": [5, 5, 5, 6], "z": [1, 1000], None: [7, 8, 9, 30, None]}
     rows = [(f"{d}{i}", d, n, None) for d, values in lengths.items() for i, n in enumerate(values)]
