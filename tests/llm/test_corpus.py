@@ -246,6 +246,30 @@ def test_language_model_sums_to_one(spark):
         assert sum(known) + np.exp(unknown) * part == pytest.approx(1)
 
 
+def test_words_are_named_alike_wherever_they_stand(monkeypatch):
+    made = [(t or "").encode() for t in texts()]
+    for size in (1 << 20, 50):  # whole texts at once, and a few words
+        monkeypatch.setattr(quality, "BLOCK_BYTES", size)
+        names, text = quality.text_words(made, ["en"] * len(made))
+        known = {}
+        for i, t in enumerate(made):
+            words = [b"", *t.split(), b""] if t.split() else []
+            own = names[text == i].tolist()
+            assert len(own) == len(words)
+            assert all(known.setdefault(w, n) == n for w, n in zip(words, own))
+        assert len(set(known.values())) == len(known)
+
+
+def test_parts_of_the_language_model_make_up_the_whole(spark):
+    df = spark.createDataFrame([("en", t.encode()) for t in ("a b a c", "b a b", "c c a", "a b", "d e f g")], "lang string, text binary")
+    pairs = quality.pair_counts(df)
+    words, languages = quality.word_model(pairs)
+    whole = sorted(map(tuple, quality.gram_weights(pairs, words, languages).collect()))
+    parts = [quality.gram_weights(quality.pair_counts(df, i), words, languages, i).collect() for i in range(quality.PARTS)]
+    assert max(map(len, parts)) < len(whole)
+    assert sorted(tuple(r) for part in parts for r in part) == whole
+
+
 def test_mixing_meets_targets(spark, docs, rows):
     made = [(i, "word " * (1 + i % 3), "ab"[i % 5 == 0], "xyz"[i % 3]) for i in range(600)]
     df = spark.createDataFrame(made, "doc_id long, text string, source string, lang string")
